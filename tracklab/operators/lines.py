@@ -231,3 +231,33 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
         if t != "string":
             bad = bad.when(F.col(f"_t{i}").isNotNull() & F.col(name).isNull(), F.lit(f"bad_{name}"))
     return values.select(*keep, *[name for _, name, _ in specs], bad.alias("_bad"))
+
+
+def positional_track_rows(consistent: DataFrame) -> DataFrame:
+    """Typed track columns from consistent data lines, by comma position.
+
+    Position ``i`` holds the ``i``-th catalogue column.  Text stays as
+    written; numbers read in decimal or scientific notation, anything else
+    NULL; ``explicit`` reads True or False in any case.
+    """
+    pieces = comma_pieces("line")
+    data = consistent.filter(F.col("line_no") > 1).select(
+        "line_id", "file_name", "line_no",
+        *[F.get(pieces, i).alias(f"_t{i}") for i in range(len(TRACK_SCHEMA.fields))],
+    )
+    cols = []
+    for i, f in enumerate(TRACK_SCHEMA.fields):
+        t = F.col(f"_t{i}")
+        kind = f.dataType.simpleString()
+        if kind == "string":
+            v = t
+        elif kind == "double":
+            v = parse_number(t)
+        elif kind == "boolean":
+            low = F.lower(t)
+            v = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+        else:
+            d = parse_number(t)
+            v = F.coalesce(F.when(t.rlike(INTEGER_PATTERN), t.try_cast(kind)), F.when(d == F.floor(d), d.try_cast(kind)))
+        cols.append(v.alias(f.name))
+    return data.select("line_id", "file_name", "line_no", *cols)

@@ -54,7 +54,6 @@ def _text_options(sep: str, header: bool) -> dict:
         "escape": '"',
         "quoteAll": "false",
         "nullValue": CSV_NULL,
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
