@@ -19,8 +19,13 @@ def clean_tracks(tracks: DataFrame) -> DataFrame:
     whose ``artists`` is then empty is dropped, while a blank title stays.
     ``duration_min`` is added.  Repeated rows are kept.
     """
+    # Explicit IS NOT NULL predicates reach the Parquet scan as pushed
+    # filters; ``dropna`` would plan a filter the scan cannot use.
+    present = F.lit(True)
+    for key in REQUIRED_KEYS:
+        present = present & F.col(key).isNotNull()
     cleaned = (
-        tracks.dropna(subset=REQUIRED_KEYS)
+        tracks.filter(present)
         .withColumn("artists", trim_chars("artists", " "))
         .withColumn("track_name", trim_chars("track_name", " "))
         .filter(F.length("artists") > 0)
