@@ -4,8 +4,15 @@ from __future__ import annotations
 
 
 def fin(expr: str) -> str:
-    """The value as a double with NaN turned into NULL."""
-    return f"(CASE WHEN isnan(CAST({expr} AS DOUBLE)) THEN NULL ELSE CAST({expr} AS DOUBLE) END)"
+    """The value as a double with NaN turned into NULL.
+
+    NaN is recognised by its text form: DuckDB can fold ``isnan`` to false
+    from Parquet statistics, which do not record NaN.
+    """
+    return (
+        f"(CASE WHEN lower(CAST({expr} AS VARCHAR)) IN ('nan', '-nan') THEN NULL "
+        f"ELSE CAST({expr} AS DOUBLE) END)"
+    )
 
 
 def band(expr: str) -> str:
