@@ -50,10 +50,10 @@ def fresh():
 def test_quality_gate_resumes_without_loss_or_duplicates(spark):
     landing, out, ckpt = fresh()
     land(spark, landing, 2)
-    delivered.run_quality_gate(spark, landing, out, ckpt)
+    delivered.run_quality_gate(spark, landing, out, ckpt, 1)
     land(spark, landing, 4, start=2)
-    delivered.run_quality_gate(spark, landing, out, ckpt)
-    delivered.run_quality_gate(spark, landing, out, ckpt)
+    delivered.run_quality_gate(spark, landing, out, ckpt, 1)
+    delivered.run_quality_gate(spark, landing, out, ckpt, 1)
     passed = sorted((r.file_name, r.line_no, r.row_id) for r in delivered.quality_gate_result(spark, out).collect())
     assert passed == [("f1.csv", 2, 0), ("f1.csv", 3, 1), ("f3.csv", 2, 3), ("f3.csv", 3, 4)]
     rejects = sorted((r.file_name, r.reason) for r in delivered.quality_gate_rejects(spark, out).collect())
@@ -63,16 +63,16 @@ def test_quality_gate_resumes_without_loss_or_duplicates(spark):
 def test_running_counts_after_restart(spark):
     landing, out, ckpt = fresh()
     land(spark, landing, 3)
-    delivered.run_genre_counts(spark, landing, out, ckpt)
+    delivered.run_genre_counts(spark, landing, out, ckpt, 1)
     land(spark, landing, 4, start=3)
-    delivered.run_genre_counts(spark, landing, out, ckpt)
+    delivered.run_genre_counts(spark, landing, out, ckpt, 1)
     got = {r.genre: r["count"] for r in delivered.latest_counts(spark, out, "genre", "count").collect()}
     assert got == {"pop": 2, "rock": 1, "jazz": 1}
 
     landing, out, ckpt = fresh()
     land(spark, landing, 2)
-    delivered.run_artist_degrees(spark, landing, out, ckpt)
+    delivered.run_artist_degrees(spark, landing, out, ckpt, 1)
     land(spark, landing, 4, start=2)
-    delivered.run_artist_degrees(spark, landing, out, ckpt)
+    delivered.run_artist_degrees(spark, landing, out, ckpt, 1)
     got = {r.artist: r.degree for r in delivered.latest_counts(spark, out, "artist", "degree").collect()}
     assert got == {"A": 2, "B": 2, "C": 1}

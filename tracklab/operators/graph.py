@@ -162,28 +162,32 @@ def approx_artist_degrees(rows: DataFrame, relative_sd: float = 0.01) -> DataFra
     )
 
 
-def connected_components(edge_list: DataFrame, checkpoint_every: int = 1, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edge_list: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label every artist with the least artist name of its component.
 
     Label propagation on the bipartite graph: tracks take the least label of
-    their artists, artists take the least label of their tracks, until no
-    label changes.  Each round is two joins and two grouped minimums; the
-    labels are checkpointed so lineage stays short.  The loop reads one
-    number per round (the count of changed labels) on the driver.
+    their artists, artists take the least label of their tracks.  Each round
+    also jumps pointers (an artist takes its label's label), which shortens
+    long chains geometrically.  Labels are checkpointed every round so the
+    lineage stays one round deep; the loop reads one number per round (how
+    many labels changed) on the driver.
     """
     e = edge_list.select("artist", "track_id")
-    labels = e.select("artist").distinct().withColumn("label", F.col("artist"))
-    labels = labels.checkpoint(eager=True)
-    for round_no in range(max_rounds):
+    labels = e.select("artist").distinct().withColumn("label", F.col("artist")).checkpoint(eager=True)
+    for _ in range(max_rounds):
         track_label = e.join(labels, "artist").groupBy("track_id").agg(F.min("label").alias("tl"))
         proposed = e.join(track_label, "track_id").groupBy("artist").agg(F.min("tl").alias("pl"))
-        new_labels = (
-            labels.join(proposed, "artist", "left")
-            .select("artist", F.least("label", F.coalesce("pl", "label")).alias("label"), F.col("label").alias("old"))
+        stepped = labels.join(proposed, "artist", "left").select(
+            "artist", F.col("label").alias("old"), F.least("label", F.coalesce("pl", "label")).alias("label")
         )
-        new_labels = new_labels.checkpoint(eager=True) if (round_no + 1) % checkpoint_every == 0 else new_labels
-        changed = new_labels.filter(F.col("label") != F.col("old")).count()
-        labels = new_labels.select("artist", "label")
+        jumped = (
+            stepped.alias("s")
+            .join(stepped.select(F.col("artist").alias("via"), F.col("label").alias("via_label")), F.col("s.label") == F.col("via"), "left")
+            .select("artist", "old", F.least("label", F.coalesce("via_label", "label")).alias("label"))
+        )
+        jumped = jumped.checkpoint(eager=True)
+        changed = jumped.filter(F.col("label") != F.col("old")).count()
+        labels = jumped.select("artist", "label")
         if changed == 0:
             break
     return labels

@@ -89,7 +89,7 @@ def read_partitioned_kpis(spark: SparkSession, path: str, band: str | None = Non
 def partitioned_kpi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity-band KPIs written one folder per band, read back whole."""
     path = f"{output_root(spark)}/exports/popularity_kpis_by_band"
-    kpis = segments.popularity_kpis(cleaning.dedup_tracks(cleaning.clean_tracks(read_track_rows(spark, data_dir))))
+    kpis = reports.popularity_kpis(spark, data_dir)
     write_partitioned_parquet(kpis, path, "popularity_bucket")
     return read_partitioned_kpis(spark, path)
 

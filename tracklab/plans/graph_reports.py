@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklab.operators import cleaning, graph, profiling
+from tracklab.schema import FEATURES
 from tracklab.plans.sqlparts import DEDUP_TRACKS_CTE, EDGES_CTE, THRESHOLDED_CTE, fin
 from tracklab.session import checkpoint_dir
 from tracklab.sources.tables import read_energy_lookup, read_track_rows
@@ -152,7 +153,7 @@ def approx_cluster_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per retained artist: mean of each feature over its distinct tracks."""
     rows = read_track_rows(spark, data_dir)
-    deduped = cleaning.dedup_tracks(cleaning.clean_tracks(rows))
+    deduped = cleaning.dedup_tracks(cleaning.clean_tracks(rows).select("track_id", "row_id", *FEATURES))
     return graph.cluster_feature_profile(graph.thresholded_edges(graph.edges(rows), K), deduped)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklab.operators import cleaning, graph, lines, profiling, quality, segments, stats
-from tracklab.schema import NUMERIC_COLUMNS
+from tracklab.schema import FEATURES, NUMERIC_COLUMNS
 from tracklab.session import checkpoint_dir, output_root
 from tracklab.sources.tables import read_energy_lookup, read_track_lines, read_track_rows
 from tracklab.sources.writers import (
@@ -73,7 +73,9 @@ def feature_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned tracks to KPIs, artist statistics, correlations, regressions and scatter data."""
     out = _Outputs(spark, "feature_report")
     cleaned = cleaning.clean_tracks(read_track_rows(spark, data_dir))
-    kpis = segments.popularity_kpis(cleaning.dedup_tracks(cleaned))
+    kpis = segments.popularity_kpis(
+        cleaning.dedup_tracks(cleaned.select("track_id", "row_id", "popularity", *FEATURES))
+    )
     kpis = out.parquet("popularity_kpis", kpis, max_files=4)
     out.partitioned("popularity_kpis_by_band", kpis, "popularity_bucket")
     out.parquet("artist_stats", segments.artist_stats(cleaned), max_files=4)
@@ -129,7 +131,10 @@ def profile_and_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out.counts.pop()
     out.parquet("preview_before_after", lines.preview_before_after(raw), max_files=1)
-    rows = out.parquet("line_rows", lines.positional_track_rows(consistent))
+    # Fields are named by header position, so files whose header fails the
+    # check never feed the named-column outputs.
+    checked = consistent.join(lines.valid_files(raw), "file_name", "left_semi")
+    rows = out.parquet("line_rows", lines.positional_track_rows(checked))
     out.counts.pop()
     out.csv("freq_album_name", profiling.frequency(rows, "album_name"))
     out.csv("freq_duration", profiling.frequency(rows, "duration_ms"))

@@ -18,6 +18,16 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_tracks(read_track_rows(spark, data_dir))
 
 
+def _deduped(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Deduplicated cleaned rows restricted to ``columns``.
+
+    Projecting before the deduplication keeps the carried row narrow, so the
+    Parquet scan reads only these columns.
+    """
+    keep = ["track_id", "row_id"] + [c for c in columns if c not in ("track_id", "row_id")]
+    return cleaning.dedup_tracks(_clean(spark, data_dir).select(*keep))
+
+
 # -- cleaning ---------------------------------------------------------------
 
 def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +241,7 @@ GROUP BY genre, word ORDER BY count DESC, genre, word"""
 
 def popularity_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per popularity band over deduplicated tracks: count and mean of each feature."""
-    return segments.popularity_kpis(cleaning.dedup_tracks(_clean(spark, data_dir)))
+    return segments.popularity_kpis(_deduped(spark, data_dir, ["popularity"] + FEATURES))
 
 
 _AVG_FEATURES_SQL = ", ".join(f"avg({fin(f)}) AS avg_{f}" for f in FEATURES_SQL)
@@ -254,7 +264,7 @@ FROM clean WHERE track_genre IS NOT NULL AND lower(trim(track_genre, ' ')) <> ''
 
 def genre_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated tracks per normalised genre and popularity band."""
-    return segments.genre_band_counts(cleaning.dedup_tracks(_clean(spark, data_dir)))
+    return segments.genre_band_counts(_deduped(spark, data_dir, ["popularity", "track_genre"]))
 
 
 GENRE_BAND_COUNTS_SQL = f"""WITH {DEDUP_TRACKS_CTE}

@@ -2,8 +2,9 @@
 
 Every writer overwrites by default, so a rerun replaces its output instead
 of duplicating it; ``mode='append'`` must be asked for.  ``max_files`` bounds
-the number of data files by coalescing, which merges partitions without a
-shuffle.
+the number of data files with a final round-robin repartition.  Unlike
+``coalesce``, that leaves the upstream stages at full parallelism; it is
+meant for small results such as summaries.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def _layout(df: DataFrame, max_files: int | None, repartition_by: list[str] | No
         n = max_files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
         return df.repartition(int(n), *repartition_by)
     if max_files:
-        return df.coalesce(max_files)
+        return df.repartition(max_files)
     return df
 
 

@@ -74,7 +74,7 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
 
 
 def run_quality_gate(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Process every landed file not yet seen: passed rows and rejects to ``out_dir``.
 
@@ -123,7 +123,7 @@ def latest_counts(spark: SparkSession, out_dir: str, key: str, value: str) -> Da
 
 
 def run_genre_counts(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Running row count per normalised genre (trimmed of spaces, lower-cased)."""
     rows = good_rows(delivered_lines(spark, landing_dir, max_files_per_trigger))
@@ -138,7 +138,7 @@ def run_genre_counts(
 
 
 def run_artist_degrees(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Running number of distinct tracks per credited artist.
 
