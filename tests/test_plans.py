@@ -32,7 +32,6 @@ REPORTS = [
     reports.artist_summary, reports.feature_correlations, reports.feature_regressions,
     reports.album_words_by_genre, reports.genre_profile, graph_reports.edges, graph_reports.cluster_outcomes,
     graph_reports.top_genres_clusters, line_reports.consistent_lines, line_reports.line_quality_rejects,
-    line_reports.ingest_track_csv,
 ]
 
 
@@ -43,6 +42,14 @@ def test_no_python_udf_or_cartesian(spark, folder, fn):
         assert bad not in plan
 
 
+def test_ingest_parse_has_no_python(spark, folder):
+    from tracklab.plans.ingest import parsed_good_rows
+    from tracklab.sources.tables import read_track_lines
+
+    plan = plan_of(parsed_good_rows(read_track_lines(spark, folder)))
+    assert "Python" not in plan and "CartesianProduct" not in plan
+
+
 def test_statistics_scan_once_and_prune_columns(spark, folder):
     df = stats.feature_moments(cleaning.clean_tracks(read_track_rows(spark, folder)))
     plan = plan_of(df)

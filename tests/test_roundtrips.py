@@ -78,3 +78,30 @@ def test_parquet_file_cap(spark):
     write_parquet_table(df, path, max_files=4)
     assert len(glob.glob(path + "/*.parquet")) <= 4
     assert spark.read.parquet(path).count() == 1000
+
+
+def test_track_csv_scan(spark):
+    from tracklab.schema import TRACK_COLUMNS
+    from tracklab.sources.tables import read_track_csv, select_named
+
+    header = "," + ",".join(TRACK_COLUMNS[1:])
+    # Made-up export lines: a quoted field with a comma and doubled quotes,
+    # scientific notation and non-ASCII text.
+    body = [
+        '0,t0,"A;B","say ""hi"", ok",Café,37,236542,False,0.493,2.03e-05,8,-1.567,1,0.0984,0.78,0.0,0.09,0.11,169.9,4,pop',
+        "1,t1,C,al,Name,0,1000,True,0.1,0.2,1,-5,0,0.1,0.1,0.1,0.1,0.1,120,4,rock",
+    ]
+    folder = tempfile.mkdtemp(prefix="csvscan-")
+    with open(folder + "/export.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join([header] + body) + "\n")
+    rows = {r.row_id: r for r in read_track_csv(spark, folder).collect()}
+    assert rows[0].album_name == 'say "hi", ok' and rows[0].energy == 2.03e-05 and rows[0].track_name == "Café"
+    assert rows[1].explicit is True and rows[1].popularity == 0
+    inferred = read_track_csv(spark, folder, infer_schema=True)
+    assert select_named(inferred, ["track_id", "energy"]).count() == 2
+    try:
+        select_named(inferred, ["track_id", "no_such_column"])
+    except ValueError as err:
+        assert "no_such_column" in str(err)
+    else:
+        raise AssertionError("missing column not reported")

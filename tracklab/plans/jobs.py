@@ -188,7 +188,7 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines to a typed track table and a quarantine of malformed lines."""
     from tracklab.plans.ingest import run_ingest
 
-    counts = run_ingest(spark, data_dir, f"{output_root(spark)}/ingest")
+    counts = run_ingest(spark, data_dir, f"{output_root(spark)}/ingest_job")
     return spark.createDataFrame(sorted(counts.items()), COUNTS_SCHEMA)
 
 

@@ -2,8 +2,10 @@
 
 from tracklab.sources.tables import (
     read_energy_lookup,
+    read_track_csv,
     read_track_lines,
     read_track_rows,
+    select_named,
     table_path,
 )
 from tracklab.sources.writers import (
@@ -18,9 +20,11 @@ from tracklab.sources.writers import (
 __all__ = [
     "read_csv_table",
     "read_energy_lookup",
+    "read_track_csv",
     "read_track_lines",
     "read_track_rows",
     "read_tsv_table",
+    "select_named",
     "table_path",
     "write_csv_table",
     "write_parquet_table",
