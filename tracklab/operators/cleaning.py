@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.functions.text import split_items, trim_chars
@@ -38,16 +38,14 @@ def clean_tracks(tracks: DataFrame) -> DataFrame:
 def dedup_tracks(tracks: DataFrame, key: str = "track_id", order: str = "row_id") -> DataFrame:
     """Keep, per ``key``, the row with the lowest ``order`` value.
 
-    Implemented as ``min_by`` over the whole row, which Spark aggregates
-    partially before the shuffle: a track listed many times collapses to one
-    candidate per input partition, so a hot key never lands whole in one task.
-    Rows sharing the lowest ``order`` are copies, so the pick is fixed.
+    ``row_number() == 1`` over a per-key window plans as a partial group
+    limit before the shuffle: every input partition sends at most one row
+    per key, so a key repeated across a large share of the rows never lands
+    whole in one task.  Rows sharing the lowest ``order`` are copies, so the
+    pick is fixed.
     """
-    others = [c for c in tracks.columns if c != key]
-    picked = tracks.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row")
-    )
-    return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in tracks.columns])
+    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
+    return tracks.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def explode_artists(cleaned: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -70,14 +70,13 @@ def positional_fields(lines: DataFrame, positions: list[int]) -> DataFrame:
 def once_per_line(lines: DataFrame) -> DataFrame:
     """Keep one copy of lines equal in (file_name, line_no): the earliest landed.
 
-    Redelivered files repeat the same lines under new line ids.
+    Redelivered files repeat the same lines under new line ids.  The
+    per-key ``row_number() == 1`` is limited per partition before the
+    shuffle.
     """
-    cols = [c for c in lines.columns if c not in ("file_name", "line_no")]
-    order = [c for c in ("landed_at", "line_id") if c in lines.columns]
-    picked = lines.groupBy("file_name", "line_no").agg(
-        F.min_by(F.struct(*cols), F.struct(*order)).alias("_l")
-    )
-    return picked.select(*[F.col(f"_l.{c}").alias(c) if c in cols else F.col(c) for c in lines.columns])
+    order = [F.col(c) for c in ("landed_at", "line_id") if c in lines.columns]
+    w = Window.partitionBy("file_name", "line_no").orderBy(*order)
+    return lines.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def line_quality_rejects(normalized: DataFrame) -> DataFrame:
