@@ -1,4 +1,4 @@
-"""Small helpers to build the DuckDB reference SQL texts."""
+"""Small helpers to build the DuckDB SQL statements of report results."""
 
 from __future__ import annotations
 
