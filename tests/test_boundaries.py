@@ -221,3 +221,23 @@ def test_sorted_positions_are_global(spark):
     assert [r.position for r in rows] == list(range(1, 101))
     keys = [(r.popularity, r.speechiness) for r in rows]
     assert keys == sorted(keys, reverse=True)
+
+
+def test_exact_median_matches_python_on_skewed_groups(spark):
+    import random
+    import statistics
+
+    from tracklab.operators.quantiles import exact_group_median
+
+    rng = random.Random(3)
+    rows = [("hot", float(rng.randint(0, 400))) for _ in range(3000)]
+    rows += [(f"g{i}", float(rng.randint(0, 5))) for i in range(40) for _ in range(rng.randint(1, 6))]
+    rows += [("odd", 1.0), ("odd", 3.0), ("odd", 4.0), ("odd", 9.0), ("nulls", None), ("nulls", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r.g: (r.n, r.median) for r in exact_group_median(df, "g", "v").collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == {g: (len(vs), statistics.median(vs)) for g, vs in groups.items()}
+    assert got["odd"] == (4, 3.5)

@@ -15,6 +15,7 @@ from tracklab.functions.numbers import finite, parse_number
 from tracklab.functions.text import trim_chars
 from tracklab.operators.cleaning import credited_artists
 from tracklab.operators.profiling import top_normalized_genres
+from tracklab.operators.quantiles import exact_group_median
 from tracklab.operators.segments import feature_means
 from tracklab.schema import FEATURES
 
@@ -112,16 +113,21 @@ def matched_outcomes(kept_edges: DataFrame, lookup: DataFrame) -> DataFrame:
 def cluster_outcomes(kept_edges: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per retained artist: matched count, mean and exact median energy.
 
-    The exact median interpolates between the two middle values for an even
-    count.  Spark's exact percentile keeps a value-to-frequency map per
-    group, so its memory follows the artist's distinct energy values rather
-    than its row count; ``approx_cluster_outcomes`` bounds it outright.
+    The exact median is the mean of the two middle values for an even count.
+    It comes from :func:`exact_group_median`, which sorts value counts
+    across the cluster instead of gathering an artist's values in one task.
+    The matched edges are checkpointed once because both the statistics and
+    the median read them.
     """
-    return matched_outcomes(kept_edges, lookup).groupBy("artist").agg(
+    matched = matched_outcomes(kept_edges, lookup).checkpoint(eager=True)
+    stats = matched.groupBy("artist").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("energy").alias("mean_energy"),
-        F.median("energy").alias("median_energy"),
     )
+    medians = exact_group_median(matched, "artist", "energy").select(
+        "artist", F.col("median").alias("median_energy")
+    )
+    return stats.join(medians, "artist").select("artist", "count", "mean_energy", "median_energy")
 
 
 def approx_cluster_outcomes(kept_edges: DataFrame, lookup: DataFrame, accuracy: int = 10000) -> DataFrame:
