@@ -25,6 +25,20 @@ from tracklab.schema import LINES_SCHEMA, TRACK_COLUMNS
 
 PASSED_COLUMNS = TRACK_COLUMNS + ["file_name", "line_no"]
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider is set.
+
+    The dedup state of delivered lines grows with every line ever seen;
+    RocksDB keeps it off the JVM heap.  A query keeps the provider it
+    started with, so call this before the first run of a checkpoint.
+    """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
 
 def delivered_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of delivered lines from Parquet files in ``landing_dir``."""
