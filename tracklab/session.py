@@ -2,7 +2,9 @@
 
 Jobs never invent a machine-local folder: outputs go under the session
 setting ``tracklab.output.dir`` when present, otherwise under the shared
-checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+checkpoint folder the cluster names in ``spark.checkpoint.dir``.  When no
+checkpoint folder is named, a subfolder of the session's warehouse folder
+(``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         or sc.getCheckpointDir()
     )
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        found = warehouse.rstrip("/") + "/tracklab-checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(found)
     return found.rstrip("/")
