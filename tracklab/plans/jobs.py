@@ -5,12 +5,12 @@ mode, so a rerun after a stop or a failure replaces every output and
 returns the same counts.  Large intermediates that several outputs share
 (edges, consistent lines) are written once and read back, which both reuses
 the work and cuts the lineage that a lost executor would otherwise replay.
-Counts are read back from the written data.
+Row counts are observed during each write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,11 @@ COUNTS_SCHEMA = T.StructType([T.StructField("output", T.StringType()), T.StructF
 
 
 class _Outputs:
-    """Writes outputs of one job under one folder and records their row counts."""
+    """Writes outputs of one job under one folder and records their row counts.
+
+    Counts are observed while the write runs (``DataFrame.observe``), so no
+    second pass over an output is needed to count it.
+    """
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
@@ -40,30 +44,37 @@ class _Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def parquet(self, name: str, df: DataFrame, max_files: int | None = None, label: str | None = None) -> DataFrame:
-        write_parquet_table(df, self.path(name), max_files=max_files)
-        back = self.spark.read.parquet(self.path(name))
-        self.counts.append((label or name, back.count()))
-        return back
-
-    def partitioned(self, name: str, df: DataFrame, col: str, label: str | None = None) -> DataFrame:
-        write_partitioned_parquet(df, self.path(name), col)
-        back = self.spark.read.parquet(self.path(name))
-        self.counts.append((label or name, back.count()))
-        return back
-
-    def tsv(self, name: str, df: DataFrame, header: bool = False, label: str | None = None) -> DataFrame:
-        write_tsv_table(df, self.path(name), header=header)
+    def _observed(self, df: DataFrame) -> tuple[DataFrame, Observation]:
+        obs = Observation()
+        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+    def _record(self, name: str, obs: Observation, record: bool) -> None:
+        if record:
+            self.counts.append((name, int(obs.get["rows"])))
+
+    def parquet(self, name: str, df: DataFrame, max_files: int | None = None, record: bool = True) -> DataFrame:
+        observed, obs = self._observed(df)
+        write_parquet_table(observed, self.path(name), max_files=max_files)
+        self._record(name, obs, record)
+        return self.spark.read.parquet(self.path(name))
+
+    def partitioned(self, name: str, df: DataFrame, col: str) -> DataFrame:
+        observed, obs = self._observed(df)
+        write_partitioned_parquet(observed, self.path(name), col)
+        self._record(name, obs, True)
+        return self.spark.read.parquet(self.path(name))
+
+    def tsv(self, name: str, df: DataFrame, header: bool = False) -> DataFrame:
+        observed, obs = self._observed(df)
+        write_tsv_table(observed, self.path(name), header=header)
+        self._record(name, obs, True)
         schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-        back = read_tsv_table(self.spark, self.path(name), schema, header=header)
-        self.counts.append((label or name, back.count()))
-        return back
+        return read_tsv_table(self.spark, self.path(name), schema, header=header)
 
-    def csv(self, name: str, df: DataFrame, label: str | None = None) -> DataFrame:
-        write_csv_table(df, self.path(name), header=True)
-        back = self.spark.read.option("header", "true").option("multiLine", "true").csv(self.path(name))
-        self.counts.append((label or name, back.count()))
-        return back
+    def csv(self, name: str, df: DataFrame) -> None:
+        observed, obs = self._observed(df)
+        write_csv_table(observed, self.path(name), header=True)
+        self._record(name, obs, True)
 
     def result(self) -> DataFrame:
         return self.spark.createDataFrame(self.counts, COUNTS_SCHEMA)
@@ -81,8 +92,7 @@ def feature_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out.parquet("artist_stats", segments.artist_stats(cleaned), max_files=4)
     # One scan of the cleaned rows gives the moments of all nine features;
     # the tiny moment table feeds both correlations and regressions.
-    moments = out.parquet("feature_moments", stats.feature_moments(cleaned))
-    out.counts.pop()
+    moments = out.parquet("feature_moments", stats.feature_moments(cleaned), record=False)
     out.parquet(
         "feature_correlations",
         stats.pearson_from_moments(moments)
@@ -128,15 +138,15 @@ def profile_and_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _Outputs(spark, "profile_and_gate")
     raw = _line_rows(spark, data_dir)
     consistent = out.parquet(
-        "consistent_lines", lines.consistent_lines(lines.normalized_lines(lines.unquoted_lines(raw)))
+        "consistent_lines",
+        lines.consistent_lines(lines.normalized_lines(lines.unquoted_lines(raw))),
+        record=False,
     )
-    out.counts.pop()
     out.parquet("preview_before_after", lines.preview_before_after(raw), max_files=1)
     # Fields are named by header position, so files whose header fails the
     # check never feed the named-column outputs.
     checked = consistent.join(lines.valid_files(raw), "file_name", "left_semi")
-    rows = out.parquet("line_rows", lines.positional_track_rows(checked))
-    out.counts.pop()
+    rows = out.parquet("line_rows", lines.positional_track_rows(checked), record=False)
     out.csv("freq_album_name", profiling.frequency(rows, "album_name"))
     out.csv("freq_duration", profiling.frequency(rows, "duration_ms"))
     out.csv("top_keys", profiling.top_k(rows, "key", 5))
