@@ -12,6 +12,7 @@ _WS_CLASS = "[ \\t\\r\\n\\x0B\\f]"
 
 # Bracket characters deleted from raw lines.
 BRACKETS = "[]{}()"
+_BRACKET_CLASS = "[\\[\\]{}()]"
 
 
 def trim_chars(col: Column | str, chars: str = " ") -> Column:
@@ -37,10 +38,9 @@ def normalize_line(col: Column | str) -> Column:
     inside the brackets and becomes ``'a, b'``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    c = F.regexp_replace(c, f"^{_WS_CLASS}+", "")
-    c = F.regexp_replace(c, f"{_WS_CLASS}+$", "")
+    c = F.btrim(c, F.lit(WHITESPACE))
     c = F.regexp_replace(c, f"{_WS_CLASS}*,{_WS_CLASS}*", ",")
-    return F.translate(c, BRACKETS, "")
+    return F.regexp_replace(c, _BRACKET_CLASS, "")
 
 
 def _regex_literal(text: str) -> str:

@@ -84,27 +84,34 @@ def line_quality_rejects(normalized: DataFrame) -> DataFrame:
 
     Positions follow the header: 2 track_id, 3 artists, 5 track_name,
     6 popularity, 7 duration_ms.  Numbers may use scientific notation.
+    Each line is split once; later steps read the split fields.
     """
     headers = header_field_counts(normalized)
-    pieces = comma_pieces("line")
-    data = normalized.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
-    n = F.size(pieces)
-    f = {p: F.get(pieces, p - 1) for p in (2, 3, 5, 6, 7)}
-    duration = parse_number(f[7])
-    popularity = parse_number(f[6])
-    reason = (
-        F.when(F.col("header_fields").isNull() | (n != F.col("header_fields")), F.lit("field_count"))
-        .when((f[2] == "") | (f[3] == "") | (f[5] == ""), F.lit("empty_key"))
-        .when(duration.isNull() | (duration <= 0), F.lit("duration"))
-        .when(popularity.isNull() | (popularity == 0), F.lit("popularity"))
+    split = (
+        normalized.filter(F.col("line_no") > 1)
+        .join(headers, "file_name", "left")
+        .select("line_id", "header_fields", comma_pieces("line").alias("_p"))
+    )
+    fields = split.select(
+        "line_id",
+        "header_fields",
+        F.size("_p").alias("_n"),
+        *[F.get(F.col("_p"), p - 1).alias(f"_f{p}") for p in (2, 3, 5, 6, 7)],
     )
-    detail = (
-        F.when(reason == "field_count", n.cast("string"))
-        .when(reason == "duration", f[7])
+    numbers = fields.select(
+        "*", parse_number("_f7").alias("_dur"), parse_number("_f6").alias("_pop")
+    )
+    reason = (
+        F.when(F.col("header_fields").isNull() | (F.col("_n") != F.col("header_fields")), F.lit("field_count"))
+        .when((F.col("_f2") == "") | (F.col("_f3") == "") | (F.col("_f5") == ""), F.lit("empty_key"))
+        .when(F.col("_dur").isNull() | (F.col("_dur") <= 0), F.lit("duration"))
+        .when(F.col("_pop").isNull() | (F.col("_pop") == 0), F.lit("popularity"))
     )
-    return data.select("line_id", reason.alias("reason"), detail.alias("detail")).filter(
-        F.col("reason").isNotNull()
+    flagged = numbers.select("line_id", "_n", "_f7", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    detail = F.when(F.col("reason") == "field_count", F.col("_n").cast("string")).when(
+        F.col("reason") == "duration", F.col("_f7")
     )
+    return flagged.select("line_id", "reason", detail.alias("detail"))
 
 
 def header_names(line: Column | str = "line") -> Column:
