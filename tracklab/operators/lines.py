@@ -61,10 +61,8 @@ def consistent_lines(normalized: DataFrame) -> DataFrame:
 
 def positional_fields(lines: DataFrame, positions: list[int]) -> DataFrame:
     """Fields by 1-based position from data lines; NULL past the end of the line."""
-    pieces = comma_pieces("line")
-    return lines.filter(F.col("line_no") > 1).select(
-        "line_id", *[F.get(pieces, p - 1).alias(f"field_{p}") for p in positions]
-    )
+    split = lines.filter(F.col("line_no") > 1).select("line_id", comma_pieces("line").alias("_p"))
+    return split.select("line_id", *[F.get(F.col("_p"), p - 1).alias(f"field_{p}") for p in positions])
 
 
 def once_per_line(lines: DataFrame) -> DataFrame:
@@ -246,10 +244,12 @@ def positional_track_rows(consistent: DataFrame) -> DataFrame:
     written; numbers read in decimal or scientific notation, anything else
     NULL; ``explicit`` reads True or False in any case.
     """
-    pieces = comma_pieces("line")
-    data = consistent.filter(F.col("line_no") > 1).select(
+    split = consistent.filter(F.col("line_no") > 1).select(
+        "line_id", "file_name", "line_no", comma_pieces("line").alias("_p")
+    )
+    data = split.select(
         "line_id", "file_name", "line_no",
-        *[F.get(pieces, i).alias(f"_t{i}") for i in range(len(TRACK_SCHEMA.fields))],
+        *[F.get(F.col("_p"), i).alias(f"_t{i}") for i in range(len(TRACK_SCHEMA.fields))],
     )
     cols = []
     for i, f in enumerate(TRACK_SCHEMA.fields):
