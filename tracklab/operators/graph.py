@@ -174,24 +174,39 @@ def connected_components(edge_list: DataFrame, max_rounds: int = 1000) -> DataFr
     Label propagation on the bipartite graph: tracks take the least label of
     their artists, artists take the least label of their tracks.  Each round
     also jumps pointers (an artist takes its label's label), which shortens
-    long chains geometrically.  Labels are checkpointed every round so the
-    lineage stays one round deep; the loop reads one number per round (how
-    many labels changed) on the driver.
+    long chains geometrically.
+
+    The edges are written once in two layouts, hash-partitioned by artist and
+    by track, and the labels are kept partitioned by artist; checkpointed
+    data keeps its partitioning, so the per-round joins do not reshuffle the
+    edge list.  Labels are checkpointed every round so the lineage stays one
+    round deep; the loop reads one number per round (how many labels
+    changed) on the driver.
     """
+    n = int(edge_list.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     e = edge_list.select("artist", "track_id")
-    labels = e.select("artist").distinct().withColumn("label", F.col("artist")).checkpoint(eager=True)
+    by_artist = e.repartition(n, "artist").checkpoint(eager=True)
+    by_track = e.repartition(n, "track_id").checkpoint(eager=True)
+    labels = (
+        by_artist.select("artist").distinct().withColumn("label", F.col("artist"))
+        .repartition(n, "artist").checkpoint(eager=True)
+    )
     for _ in range(max_rounds):
-        track_label = e.join(labels, "artist").groupBy("track_id").agg(F.min("label").alias("tl"))
-        proposed = e.join(track_label, "track_id").groupBy("artist").agg(F.min("tl").alias("pl"))
+        track_label = by_artist.join(labels, "artist").groupBy("track_id").agg(F.min("label").alias("tl"))
+        proposed = by_track.join(track_label, "track_id").groupBy("artist").agg(F.min("tl").alias("pl"))
         stepped = labels.join(proposed, "artist", "left").select(
             "artist", F.col("label").alias("old"), F.least("label", F.coalesce("pl", "label")).alias("label")
         )
         jumped = (
             stepped.alias("s")
-            .join(stepped.select(F.col("artist").alias("via"), F.col("label").alias("via_label")), F.col("s.label") == F.col("via"), "left")
+            .join(
+                stepped.select(F.col("artist").alias("via"), F.col("label").alias("via_label")),
+                F.col("s.label") == F.col("via"),
+                "left",
+            )
             .select("artist", "old", F.least("label", F.coalesce("via_label", "label")).alias("label"))
         )
-        jumped = jumped.checkpoint(eager=True)
+        jumped = jumped.repartition(n, "artist").checkpoint(eager=True)
         changed = jumped.filter(F.col("label") != F.col("old")).count()
         labels = jumped.select("artist", "label")
         if changed == 0:
