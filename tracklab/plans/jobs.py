@@ -203,3 +203,59 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(sorted(counts.items()), COUNTS_SCHEMA)
 
 
+
+
+def _count_sql(parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS output, CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in parts.items()
+    )
+
+
+def _bind_sql() -> tuple[str, str]:
+    from tracklab.plans import graph_reports as G
+    from tracklab.plans import reports as R
+
+    feature = _count_sql(
+        {
+            "popularity_kpis": R.POPULARITY_KPIS_SQL,
+            "popularity_kpis_by_band": R.POPULARITY_KPIS_SQL,
+            "artist_stats": R.ARTIST_STATS_SQL,
+            "feature_correlations": R.FEATURE_CORRELATIONS_SQL,
+            "feature_regressions": R.FEATURE_REGRESSIONS_SQL,
+            "scatter_points": R.SCATTER_POINTS_SQL,
+            "trend_lines": R.TREND_LINES_SQL,
+        }
+    )
+    graph_job = _count_sql(
+        {
+            "edges": G.EDGES_SQL,
+            "artist_degrees": G.ARTIST_DEGREES_SQL,
+            "thresholded_edges": G.THRESHOLDED_EDGES_SQL,
+            "cluster_sizes": G.CLUSTER_SIZES_SQL,
+            "top_genres_overall": G.TOP_GENRES_OVERALL_SQL,
+            "top_genres_clusters": G.TOP_GENRES_CLUSTERS_SQL,
+            "genre_rank_comparison": G.GENRE_RANK_COMPARISON_SQL,
+            "ego_edges": G.EGO_EDGES_SQL,
+            "outcome_lookup": G.OUTCOME_LOOKUP_SQL,
+            "cluster_outcomes": G.CLUSTER_OUTCOMES_SQL,
+        }
+    )
+    return feature, graph_job
+
+
+# Row counts of every output of the two track-table jobs.
+FEATURE_REPORT_JOB_SQL, ARTIST_GRAPH_JOB_SQL = _bind_sql()
+
+_LINE_FIELDS_SQL = """WITH once AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line_id) AS _rn
+                 FROM track_lines WHERE line_no > 1 AND NOT regexp_matches(line, '(?s)".*,.*"')) WHERE _rn = 1),
+f AS (SELECT string_split(line, ',')[6] AS popularity, string_split(line, ',')[9] AS danceability,
+             string_split(line, ',')[10] AS energy, string_split(line, ',')[19] AS tempo,
+             string_split(line, ',')[21] AS track_genre FROM once)"""
+
+# Row counts of the four text tables of the quick frequency job.
+FREQUENCY_JOB_SQL = f"""{_LINE_FIELDS_SQL}
+SELECT 'freq_danceability' AS output, CAST(count(*) AS BIGINT) AS rows FROM (SELECT DISTINCT danceability FROM f)
+UNION ALL SELECT 'freq_energy', count(*) FROM (SELECT DISTINCT energy FROM f)
+UNION ALL SELECT 'top_genres', least(50, count(*)) FROM (SELECT DISTINCT track_genre FROM f)
+UNION ALL SELECT 'distinct_triples', count(*) FROM (SELECT DISTINCT popularity, energy, tempo FROM f)"""
