@@ -58,3 +58,16 @@ def test_line_jobs_rerun_replace(spark, folder):
     overview = counts(jobs.notebook_overview_job(spark, folder))
     assert overview["describe_tracks"] == 14
     assert overview["top_danceability"] == 50 and overview["top_genres"] == 50
+
+
+def test_command_line_finds_jobs_and_reports():
+    from tracklab.__main__ import find
+
+    assert find("artist_graph_job") is jobs.artist_graph_job
+    assert find("popularity_kpis") is R.popularity_kpis
+    try:
+        find("no_such_report")
+    except SystemExit as err:
+        assert "no_such_report" in str(err)
+    else:
+        raise AssertionError("unknown name accepted")
