@@ -18,7 +18,7 @@ def _sort_key(row):
     out = []
     for v in row:
         if isinstance(v, float):
-            v = "NaN" if math.isnan(v) else f"{v:.4g}"
+            v = "NaN" if math.isnan(v) else f"{v:.10g}"
         out.append(repr(v))
     return out
 

@@ -241,3 +241,15 @@ def test_exact_median_matches_python_on_skewed_groups(spark):
             groups.setdefault(g, []).append(v)
     assert got == {g: (len(vs), statistics.median(vs)) for g, vs in groups.items()}
     assert got["odd"] == (4, 3.5)
+
+
+def test_sorted_positions_split_a_dominant_value(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.createDataFrame([(7, 0.5, 0.1)] * 3000 + [(i, 0.1, 0.2) for i in range(300)], "popularity int, speechiness double, instrumentalness double")
+        ranked = profiling.ranked_descending(df.repartition(6), ["popularity", "speechiness", "instrumentalness"])
+        per_part = ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert max(r["count"] for r in per_part) < 3000
+        assert sorted(r.position for r in ranked.collect()) == list(range(1, 3301))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

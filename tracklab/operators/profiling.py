@@ -75,11 +75,17 @@ def ranked_descending(df: DataFrame, columns: list[str], position: str = "positi
     a tiny per-partition count (one row per partition, a proven size bound,
     so it is broadcast).  The sorted rows are checkpointed once so both
     passes see the same order.
+
+    Rows equal in every sort column are interchangeable, so a row id is
+    added as a last sort key: the range partitioner can then split a value
+    shared by a large share of the rows over several partitions.
     """
     order = [F.col(c).desc_nulls_last() for c in columns]
     sorted_rows = (
         df.select(*columns)
-        .orderBy(*order)
+        .withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order, "_tie")
+        .drop("_tie")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
