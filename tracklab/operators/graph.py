@@ -176,23 +176,23 @@ def connected_components(edge_list: DataFrame, max_rounds: int = 1000) -> DataFr
     also jumps pointers (an artist takes its label's label), which shortens
     long chains geometrically.
 
-    The edges are written once in two layouts, hash-partitioned by artist and
-    by track, and the labels are kept partitioned by artist; checkpointed
-    data keeps its partitioning, so the per-round joins do not reshuffle the
-    edge list.  Labels are checkpointed every round so the lineage stays one
-    round deep; the loop reads one number per round (how many labels
-    changed) on the driver.
+    The edges are checkpointed once as they are and once hash-partitioned by
+    track; checkpointed data keeps its partitioning, so the per-round join on
+    track does not reshuffle the edge list.  The join on artist is left to
+    adaptive execution: the label table (one row per artist) is broadcast
+    when it measures small, and otherwise the partition of a very large
+    artist is split.  Pre-partitioning the edges by artist would instead pin
+    that artist's edges to one task every round.  Labels are checkpointed
+    every round so the lineage stays one round deep; the loop reads one
+    number per round (how many labels changed) on the driver.
     """
     n = int(edge_list.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     e = edge_list.select("artist", "track_id")
-    by_artist = e.repartition(n, "artist").checkpoint(eager=True)
+    edges_saved = e.checkpoint(eager=True)
     by_track = e.repartition(n, "track_id").checkpoint(eager=True)
-    labels = (
-        by_artist.select("artist").distinct().withColumn("label", F.col("artist"))
-        .repartition(n, "artist").checkpoint(eager=True)
-    )
+    labels = edges_saved.select("artist").distinct().withColumn("label", F.col("artist")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        track_label = by_artist.join(labels, "artist").groupBy("track_id").agg(F.min("label").alias("tl"))
+        track_label = edges_saved.join(labels, "artist").groupBy("track_id").agg(F.min("label").alias("tl"))
         proposed = by_track.join(track_label, "track_id").groupBy("artist").agg(F.min("tl").alias("pl"))
         stepped = labels.join(proposed, "artist", "left").select(
             "artist", F.col("label").alias("old"), F.least("label", F.coalesce("pl", "label")).alias("label")
@@ -206,7 +206,7 @@ def connected_components(edge_list: DataFrame, max_rounds: int = 1000) -> DataFr
             )
             .select("artist", "old", F.least("label", F.coalesce("via_label", "label")).alias("label"))
         )
-        jumped = jumped.repartition(n, "artist").checkpoint(eager=True)
+        jumped = jumped.checkpoint(eager=True)
         changed = jumped.filter(F.col("label") != F.col("old")).count()
         labels = jumped.select("artist", "label")
         if changed == 0:
