@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracklab.operators import cleaning, profiling, quality, segments, stats
 from tracklab.plans.sqlparts import CLEAN_TRACKS_CTE, DEDUP_TRACKS_CTE, FEATURES_SQL, band, draw, fin
