@@ -95,3 +95,54 @@ def test_positions_against_sort(spark, rows):
     want = sorted(rows, key=key)
     assert [(p, s) for _, p, s in got] == want
     assert [pos for pos, _, _ in got] == list(range(1, len(rows) + 1))
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", "c"]), st.one_of(st.none(), st.integers(-3, 50))),
+        min_size=1,
+        max_size=120,
+    ),
+    st.integers(1, 6),
+)
+def test_exact_median_against_statistics(spark, rows, parts):
+    import statistics
+
+    from tracklab.operators.quantiles import exact_group_median
+
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g string, v double")
+    got = {r.g: (r.n, r.median) for r in exact_group_median(df.repartition(parts), "g", "v").collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(float(v))
+    assert got == {g: (len(vs), statistics.median(vs)) for g, vs in groups.items()}
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.integers(0, 40), st.sampled_from(["a", "b", "c", "B", "", None])), min_size=1, max_size=30),
+    st.permutations([0, 1, 2]),
+)
+def test_merge_order_does_not_matter(spark, rows, order):
+    import tempfile
+
+    from tracklab.operators import catalogue
+    from tracklab.schema import TRACK_COLUMNS, TRACK_SCHEMA
+
+    def row(row_id, track_id):
+        values = {c: None for c in TRACK_COLUMNS}
+        values.update(row_id=row_id, track_id=track_id, popularity=row_id % 7)
+        return tuple(values[c] for c in TRACK_COLUMNS)
+
+    batches = [[row(r, t) for i, (r, t) in enumerate(rows) if i % 3 == b] for b in range(3)]
+    path = tempfile.mkdtemp(prefix="merge-") + "/catalogue"
+    for b in order:
+        catalogue.merge_batch(spark, path, spark.createDataFrame(batches[b], TRACK_SCHEMA))
+    got = sorted((r.track_id, r.row_id) for r in catalogue.read_catalogue(spark, path).collect())
+    best = {}
+    for r, t in rows:
+        if t:
+            best[t] = min(best.get(t, r), r)
+    assert got == sorted(best.items())
