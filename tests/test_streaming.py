@@ -76,3 +76,17 @@ def test_running_counts_after_restart(spark):
     delivered.run_artist_degrees(spark, landing, out, ckpt, 1)
     got = {r.artist: r.degree for r in delivered.latest_counts(spark, out, "artist", "degree").collect()}
     assert got == {"A": 2, "B": 2, "C": 1}
+
+
+def test_continuous_run_picks_up_new_files(spark):
+    landing, out, ckpt = fresh()
+    land(spark, landing, 1)
+    query = delivered.run_genre_counts(spark, landing, out, ckpt, 1, every="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, landing, 4, start=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.genre: r["count"] for r in delivered.latest_counts(spark, out, "genre", "count").collect()}
+    assert got == {"pop": 2, "rock": 1, "jazz": 1}

@@ -77,10 +77,17 @@ def _batch_writer(out_dir: str, split):
     return write
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool = True):
+def _run(query_builder, checkpoint: str, every: str | None = None):
+    """Start the query from ``checkpoint``.
+
+    By default it processes every file landed so far and stops (a scheduled
+    run).  With ``every`` (for example ``"1 minute"``) it keeps running and
+    picks up new files at that interval; the caller stops the returned query.
+    """
     writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    query = writer.start()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -88,8 +95,13 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
 
 
 def run_quality_gate(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+):
     """Process every landed file not yet seen: passed rows and rejects to ``out_dir``.
 
     Passed rows go to ``out_dir/passed``; malformed lines and gate rejects
@@ -105,7 +117,7 @@ def run_quality_gate(
             ),
         }
 
-    _run(gated.writeStream.foreachBatch(_batch_writer(out_dir, split)), checkpoint)
+    return _run(gated.writeStream.foreachBatch(_batch_writer(out_dir, split)), checkpoint, every)
 
 
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -121,13 +133,12 @@ def quality_gate_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/rejects", ["line_id", "file_name", "line_no", "reason"])
 
 
-def _run_running_counts(
-    spark: SparkSession, counts: DataFrame, out_dir: str, checkpoint: str
-) -> None:
+def _run_running_counts(counts: DataFrame, out_dir: str, checkpoint: str, every: str | None):
     def split(batch: DataFrame) -> dict[str, DataFrame]:
         return {"updates": batch}
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir, split)), checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir, split))
+    return _run(writer, checkpoint, every)
 
 
 def latest_counts(spark: SparkSession, out_dir: str, key: str, value: str) -> DataFrame:
@@ -137,8 +148,13 @@ def latest_counts(spark: SparkSession, out_dir: str, key: str, value: str) -> Da
 
 
 def run_genre_counts(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+):
     """Running row count per normalised genre (trimmed of spaces, lower-cased)."""
     rows = good_rows(delivered_lines(spark, landing_dir, max_files_per_trigger))
     genre = F.lower(F.btrim(F.col("track_genre"), F.lit(" ")))
@@ -148,12 +164,17 @@ def run_genre_counts(
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    _run_running_counts(spark, counts, out_dir, checkpoint)
+    return _run_running_counts(counts, out_dir, checkpoint, every)
 
 
 def run_artist_degrees(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+):
     """Running number of distinct tracks per credited artist.
 
     Distinct (artist, track_id) pairs are kept as deduplication state, so a
@@ -165,4 +186,4 @@ def run_artist_degrees(
         ["artist", "track_id"]
     )
     degrees = pairs.groupBy("artist").agg(F.count(F.lit(1)).alias("degree"))
-    _run_running_counts(spark, degrees, out_dir, checkpoint)
+    return _run_running_counts(degrees, out_dir, checkpoint, every)
