@@ -86,7 +86,7 @@ def feature_correlations(cleaned: DataFrame, features: list[str] | None = None)
     )
 
 
-def regressions_from_moments(moments: DataFrame) -> DataFrame:
+def regressions_from_moments(moments: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Least-squares slope, intercept and training R^2 from the moments.
 
     R^2 is 1 - SSres/SStot, which equals Sxy^2 / (Sxx * Syy); a constant
@@ -98,7 +98,7 @@ def regressions_from_moments(moments: DataFrame) -> DataFrame:
     r2 = F.when(ok & (F.col("syy") > 0), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).when(
         ok, F.lit(1.0)
     )
-    return moments.select("feature", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
+    return moments.select(*(keep or []), "feature", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
 
 
 def feature_regressions(cleaned: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -118,6 +118,15 @@ def correlations_by_genre(cleaned: DataFrame, features: list[str] | None = None)
     )
 
 
+def regressions_by_genre(cleaned: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """One-variable least-squares fit of popularity on each feature within each normalised genre."""
+    genre = F.lower(F.btrim(F.col("track_genre"), F.lit(" ")))
+    rows = cleaned.withColumn("genre", genre).filter(F.col("genre").isNotNull() & (F.col("genre") != ""))
+    moments = feature_moments(rows, features, group_by=["genre"])
+    fits = regressions_from_moments(moments, keep=["genre", "n"])
+    return fits.select("genre", "feature", F.col("n").alias("n_pairs"), "slope", "intercept", "r2")
+
+
 def scatter_points(
     cleaned: DataFrame,
     features: list[str] | None = None,

@@ -358,6 +358,22 @@ SELECT genre, feature, n AS n_pairs,
   CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS pearson_corr FROM m"""
 
 
+def regressions_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of popularity on each feature within each normalised genre."""
+    return stats.regressions_by_genre(_clean(spark, data_dir))
+
+
+REGRESSIONS_BY_GENRE_SQL = f"""WITH {CLEAN_TRACKS_CTE},
+base AS (SELECT *, lower(trim(track_genre, ' ')) AS genre FROM clean
+         WHERE track_genre IS NOT NULL AND lower(trim(track_genre, ' ')) <> ''),
+m AS ({_pairs_sql('genre')})
+SELECT genre, feature, n AS n_pairs,
+  CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+  CASE WHEN n >= 2 AND sxx > 0 THEN ay - (sxy / sxx) * ax END AS intercept,
+  CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) WHEN n >= 2 AND sxx > 0 THEN 1.0 END AS r2
+FROM m"""
+
+
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form feature/popularity points of a repeatable 5% sample (seed 42)."""
     return stats.scatter_points(_clean(spark, data_dir))
