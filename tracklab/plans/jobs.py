@@ -197,9 +197,9 @@ def notebook_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines to a typed track table and a quarantine of malformed lines."""
-    from tracklab.plans.ingest import run_ingest
+    from tracklab.plans.ingest import destination, run_ingest
 
-    counts = run_ingest(spark, data_dir, f"{output_root(spark)}/ingest_job")
+    counts = run_ingest(spark, data_dir, destination(spark, data_dir))
     return spark.createDataFrame(sorted(counts.items()), COUNTS_SCHEMA)
 
 
