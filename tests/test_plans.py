@@ -86,3 +86,32 @@ def test_top_k_is_take_ordered(spark, folder):
 
     plan = plan_of(profiling.top_k(read_track_rows(spark, folder), "key", 5))
     assert "TakeOrderedAndProject" in plan or "TopK" in plan or "limit=5" in plan.lower()
+
+
+def _all_reports():
+    import inspect
+
+    found = []
+    for mod in (reports, graph_reports, line_reports):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if not name.startswith("_") and fn.__module__ == mod.__name__ and name != "ingest_track_csv":
+                found.append(fn)
+    return found
+
+
+ALL_REPORTS = _all_reports()
+
+
+@pytest.mark.parametrize("fn", ALL_REPORTS, ids=[f.__name__ for f in ALL_REPORTS])
+def test_every_report_plan_stays_in_the_jvm(spark, folder, fn):
+    plan = plan_of(fn(spark, folder))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"):
+        assert bad not in plan
+    # Only global aggregates and tiny per-partition offset tables may meet
+    # in a single partition; their inputs are already reduced.
+    for line in plan.splitlines():
+        if "Exchange SinglePartition" in line:
+            assert fn.__name__ in {
+                "approx_feature_quantiles", "describe_tracks", "feature_correlations", "feature_regressions",
+                "quality_summary", "sorted_narrow_table", "table_shape", "cluster_outcomes",
+            }
