@@ -25,6 +25,7 @@ MODULES = (jobs, reports, graph_reports, line_reports, exports)
 
 
 def find(name: str):
+    """The job or report function called ``name``."""
     for module in MODULES:
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "").startswith("tracklab."):
@@ -33,6 +34,7 @@ def find(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, run the named job or report and show its first rows."""
     parser = argparse.ArgumentParser(prog="tracklab", description=__doc__.splitlines()[0])
     parser.add_argument("name")
     parser.add_argument("data_dir")

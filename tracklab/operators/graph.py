@@ -75,6 +75,7 @@ def cluster_track_rows(rows: DataFrame, kept_edges: DataFrame) -> DataFrame:
 
 
 def top_genres_clusters(rows: DataFrame, kept_edges: DataFrame, k: int = 30) -> DataFrame:
+    """Top ``k`` lower-cased genres over rows of tracks that a retained artist holds."""
     return top_normalized_genres(cluster_track_rows(rows, kept_edges), k)
 
 

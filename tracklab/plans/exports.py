@@ -28,6 +28,7 @@ CLEAN_SCHEMA = T.StructType(TRACK_SCHEMA.fields + [T.StructField("duration_min",
 
 
 def schema_of(df: DataFrame) -> T.StructType:
+    """The schema of ``df`` with every field nullable, for reading written files back."""
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
 
 

@@ -42,6 +42,7 @@ class _Outputs:
         self.counts: list[tuple[str, int]] = []
 
     def path(self, name: str) -> str:
+        """Folder of one output."""
         return f"{self.root}/{name}"
 
     def _observed(self, df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -53,18 +54,21 @@ class _Outputs:
             self.counts.append((name, int(obs.get["rows"])))
 
     def parquet(self, name: str, df: DataFrame, max_files: int | None = None, record: bool = True) -> DataFrame:
+        """Write Parquet, record its rows (unless ``record`` is false) and return the written table."""
         observed, obs = self._observed(df)
         write_parquet_table(observed, self.path(name), max_files=max_files)
         self._record(name, obs, record)
         return self.spark.read.parquet(self.path(name))
 
     def partitioned(self, name: str, df: DataFrame, col: str) -> DataFrame:
+        """Write Parquet with one folder per value of ``col``."""
         observed, obs = self._observed(df)
         write_partitioned_parquet(observed, self.path(name), col)
         self._record(name, obs, True)
         return self.spark.read.parquet(self.path(name))
 
     def tsv(self, name: str, df: DataFrame, header: bool = False) -> DataFrame:
+        """Write tab-separated text and return it read back with the same schema."""
         observed, obs = self._observed(df)
         write_tsv_table(observed, self.path(name), header=header)
         self._record(name, obs, True)
@@ -72,11 +76,13 @@ class _Outputs:
         return read_tsv_table(self.spark, self.path(name), schema, header=header)
 
     def csv(self, name: str, df: DataFrame) -> None:
+        """Write comma-separated text with a header."""
         observed, obs = self._observed(df)
         write_csv_table(observed, self.path(name), header=True)
         self._record(name, obs, True)
 
     def result(self) -> DataFrame:
+        """One row per recorded output: its name and row count."""
         return self.spark.createDataFrame(self.counts, COUNTS_SCHEMA)
 
 

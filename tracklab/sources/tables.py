@@ -13,6 +13,7 @@ from tracklab.schema import ENERGY_SCHEMA, LINES_SCHEMA, TRACK_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

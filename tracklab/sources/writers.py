@@ -33,6 +33,7 @@ def write_parquet_table(
     max_files: int | None = None,
     repartition_by: list[str] | None = None,
 ) -> None:
+    """Parquet, optionally capped at ``max_files`` or hash-partitioned by ``repartition_by``."""
     _layout(df, max_files, repartition_by).write.mode(mode).parquet(path)
 
 
@@ -78,6 +79,7 @@ def write_csv_table(
 def write_tsv_table(
     df: DataFrame, path: str, mode: str = "overwrite", header: bool = False, max_files: int | None = None
 ) -> None:
+    """Tab-separated text, no header by default."""
     write_csv_table(df, path, mode=mode, header=header, sep="\t", max_files=max_files)
 
 
@@ -91,4 +93,5 @@ def read_csv_table(
 
 
 def read_tsv_table(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
+    """Read text written by :func:`write_tsv_table`."""
     return read_csv_table(spark, path, schema, header=header, sep="\t")

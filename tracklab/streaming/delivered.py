@@ -126,10 +126,12 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 
 def quality_gate_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every passed row written so far."""
     return read_batches(spark, f"{out_dir}/passed", PASSED_COLUMNS)
 
 
 def quality_gate_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every malformed or rejected line written so far, with its reason."""
     return read_batches(spark, f"{out_dir}/rejects", ["line_id", "file_name", "line_no", "reason"])
 
 
