@@ -71,3 +71,21 @@ def test_command_line_finds_jobs_and_reports():
         assert "no_such_report" in str(err)
     else:
         raise AssertionError("unknown name accepted")
+
+
+def test_command_line_runs_a_report(tmp_path):
+    import subprocess
+    import sys
+
+    small = os.path.join(data_root(), "sf0.001")
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    result = subprocess.run(
+        [sys.executable, "-m", "tracklab", "popularity_kpis", small, "--output-dir", str(tmp_path), "--show", "10"],
+        capture_output=True,
+        text=True,
+        timeout=600,
+        env=env,
+        check=False,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert "popularity_bucket" in result.stdout and "80-100" in result.stdout
