@@ -10,6 +10,10 @@ Row counts are observed during each write.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +44,19 @@ class _Outputs:
         self.spark = spark
         self.root = f"{output_root(spark)}/{job}"
         self.counts: list[tuple[str, int]] = []
+        self._lock = threading.Lock()
+
+    def run_chains(self, *chains: Callable[[], object]) -> None:
+        """Run independent chains of outputs at the same time.
+
+        Each chain writes its outputs in order; chains share nothing but the
+        source tables, so Spark schedules their jobs side by side and the
+        cluster stays busy while one chain waits on a straggler.  Counts are
+        listed in a fixed order afterwards.
+        """
+        with ThreadPoolExecutor(max_workers=min(len(chains), 8)) as pool:
+            for future in [pool.submit(chain) for chain in chains]:
+                future.result()
 
     def path(self, name: str) -> str:
         """Folder of one output."""
@@ -51,7 +68,9 @@ class _Outputs:
 
     def _record(self, name: str, obs: Observation, record: bool) -> None:
         if record:
-            self.counts.append((name, int(obs.get["rows"])))
+            rows = int(obs.get["rows"])
+            with self._lock:
+                self.counts.append((name, rows))
 
     def parquet(self, name: str, df: DataFrame, max_files: int | None = None, record: bool = True) -> DataFrame:
         """Write Parquet, record its rows (unless ``record`` is false) and return the written table."""
@@ -83,36 +102,46 @@ class _Outputs:
 
     def result(self) -> DataFrame:
         """One row per recorded output: its name and row count."""
-        return self.spark.createDataFrame(self.counts, COUNTS_SCHEMA)
+        return self.spark.createDataFrame(sorted(self.counts), COUNTS_SCHEMA)
 
 
 def feature_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned tracks to KPIs, artist statistics, correlations, regressions and scatter data."""
     out = _Outputs(spark, "feature_report")
     cleaned = cleaning.clean_tracks(read_track_rows(spark, data_dir))
-    kpis = segments.popularity_kpis(
-        cleaning.dedup_tracks(cleaned.select("track_id", "row_id", "popularity", *FEATURES))
-    )
-    kpis = out.parquet("popularity_kpis", kpis, max_files=4)
-    out.partitioned("popularity_kpis_by_band", kpis, "popularity_bucket")
-    out.parquet("artist_stats", segments.artist_stats(cleaned), max_files=4)
-    # One scan of the cleaned rows gives the moments of all nine features;
-    # the tiny moment table feeds both correlations and regressions.
-    moments = out.parquet("feature_moments", stats.feature_moments(cleaned), record=False)
-    out.parquet(
-        "feature_correlations",
-        stats.pearson_from_moments(moments)
-        .select("feature", "pearson_corr")
-        .orderBy(F.abs("pearson_corr").desc_nulls_last(), "feature"),
-        max_files=1,
-    )
-    out.parquet(
-        "feature_regressions",
-        stats.regressions_from_moments(moments).orderBy(F.col("r2").desc_nulls_last(), "feature"),
-        max_files=1,
-    )
-    points = out.parquet("scatter_points", stats.scatter_points(cleaned))
-    out.parquet("trend_lines", stats.trend_lines(points), max_files=1)
+
+    def kpis() -> None:
+        table = segments.popularity_kpis(
+            cleaning.dedup_tracks(cleaned.select("track_id", "row_id", "popularity", *FEATURES))
+        )
+        written = out.parquet("popularity_kpis", table, max_files=4)
+        out.partitioned("popularity_kpis_by_band", written, "popularity_bucket")
+
+    def artists() -> None:
+        out.parquet("artist_stats", segments.artist_stats(cleaned), max_files=4)
+
+    def statistics() -> None:
+        # One scan of the cleaned rows gives the moments of all nine
+        # features; the tiny moment table feeds correlations and regressions.
+        moments = out.parquet("feature_moments", stats.feature_moments(cleaned), record=False)
+        out.parquet(
+            "feature_correlations",
+            stats.pearson_from_moments(moments)
+            .select("feature", "pearson_corr")
+            .orderBy(F.abs("pearson_corr").desc_nulls_last(), "feature"),
+            max_files=1,
+        )
+        out.parquet(
+            "feature_regressions",
+            stats.regressions_from_moments(moments).orderBy(F.col("r2").desc_nulls_last(), "feature"),
+            max_files=1,
+        )
+
+    def scatter() -> None:
+        points = out.parquet("scatter_points", stats.scatter_points(cleaned))
+        out.parquet("trend_lines", stats.trend_lines(points), max_files=1)
+
+    out.run_chains(kpis, artists, statistics, scatter)
     return out.result()
 
 
@@ -120,18 +149,36 @@ def artist_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges, degree threshold, cluster sizes, genre rankings, ego network and outcomes."""
     out = _Outputs(spark, "artist_graph")
     rows = read_track_rows(spark, data_dir)
-    edge_list = out.parquet("edges", graph.edges(rows))
-    degrees = out.parquet("artist_degrees", graph.artist_degrees(edge_list))
-    retained = degrees.filter(F.col("degree") >= graph.DEGREE_THRESHOLD).select("artist")
-    kept = out.tsv("thresholded_edges", edge_list.join(retained, "artist", "left_semi"))
-    sizes = out.parquet("cluster_sizes", graph.cluster_sizes(kept), max_files=1)
-    overall = out.parquet("top_genres_overall", profiling.top_normalized_genres(rows, 30), max_files=1)
-    clusters = out.parquet("top_genres_clusters", graph.top_genres_clusters(rows, kept, 30), max_files=1)
-    out.parquet("genre_rank_comparison", graph.genre_rank_comparison(overall, clusters), max_files=1)
-    out.parquet("ego_edges", graph.ego_edges(kept, graph.top_artist(sizes)))
-    lookup = out.parquet("outcome_lookup", graph.outcome_lookup(read_energy_lookup(spark, data_dir)))
+    got: dict[str, DataFrame] = {}
+
+    def retained_edges() -> None:
+        edge_list = out.parquet("edges", graph.edges(rows))
+        degrees = out.parquet("artist_degrees", graph.artist_degrees(edge_list))
+        retained = degrees.filter(F.col("degree") >= graph.DEGREE_THRESHOLD).select("artist")
+        got["kept"] = out.tsv("thresholded_edges", edge_list.join(retained, "artist", "left_semi"))
+
+    def overall() -> None:
+        got["overall"] = out.parquet("top_genres_overall", profiling.top_normalized_genres(rows, 30), max_files=1)
+
+    def lookup() -> None:
+        got["lookup"] = out.parquet("outcome_lookup", graph.outcome_lookup(read_energy_lookup(spark, data_dir)))
+
+    out.run_chains(retained_edges, overall, lookup)
+    kept = got["kept"]
+
+    def ego() -> None:
+        sizes = out.parquet("cluster_sizes", graph.cluster_sizes(kept), max_files=1)
+        out.parquet("ego_edges", graph.ego_edges(kept, graph.top_artist(sizes)))
+
+    def rankings() -> None:
+        clusters = out.parquet("top_genres_clusters", graph.top_genres_clusters(rows, kept, 30), max_files=1)
+        out.parquet("genre_rank_comparison", graph.genre_rank_comparison(got["overall"], clusters), max_files=1)
+
+    def outcomes() -> None:
+        out.tsv("cluster_outcomes", graph.cluster_outcomes(kept, got["lookup"]), header=True)
+
     checkpoint_dir(spark)
-    out.tsv("cluster_outcomes", graph.cluster_outcomes(kept, lookup), header=True)
+    out.run_chains(ego, rankings, outcomes)
     return out.result()
 
 
@@ -143,27 +190,42 @@ def profile_and_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise raw lines, keep consistent ones, then profile, gate and summarise them."""
     out = _Outputs(spark, "profile_and_gate")
     raw = _line_rows(spark, data_dir)
-    consistent = out.parquet(
-        "consistent_lines",
-        lines.consistent_lines(lines.normalized_lines(lines.unquoted_lines(raw))),
-        record=False,
-    )
-    out.parquet("preview_before_after", lines.preview_before_after(raw), max_files=1)
+    got: dict[str, DataFrame] = {}
+
+    def consistent() -> None:
+        got["consistent"] = out.parquet(
+            "consistent_lines",
+            lines.consistent_lines(lines.normalized_lines(lines.unquoted_lines(raw))),
+            record=False,
+        )
+
+    def preview() -> None:
+        out.parquet("preview_before_after", lines.preview_before_after(raw), max_files=1)
+
+    out.run_chains(consistent, preview)
     # Fields are named by header position, so files whose header fails the
     # check never feed the named-column outputs.
-    checked = consistent.join(lines.valid_files(raw), "file_name", "left_semi")
+    checked = got["consistent"].join(lines.valid_files(raw), "file_name", "left_semi")
     rows = out.parquet("line_rows", lines.positional_track_rows(checked), record=False)
-    out.csv("freq_album_name", profiling.frequency(rows, "album_name"))
-    out.csv("freq_duration", profiling.frequency(rows, "duration_ms"))
-    out.csv("top_keys", profiling.top_k(rows, "key", 5))
     checkpoint_dir(spark)
-    out.csv("sorted_narrow_table", profiling.ranked_descending(rows, ["popularity", "speechiness", "instrumentalness"]))
-    passed = out.parquet("quality_passed", quality.quality_passed(rows))
-    out.parquet("quality_rejects", quality.quality_rejects(rows))
-    out.csv("quality_summary", quality.quality_summary(rows))
-    out.tsv("artist_summary", segments.artist_summary(passed), header=True)
-    out.csv("name_length_buckets", profiling.name_length_buckets(rows))
-    out.csv("album_words_by_genre", profiling.album_words_by_genre(rows))
+
+    def gate() -> None:
+        passed = out.parquet("quality_passed", quality.quality_passed(rows))
+        out.tsv("artist_summary", segments.artist_summary(passed), header=True)
+
+    out.run_chains(
+        gate,
+        lambda: out.parquet("quality_rejects", quality.quality_rejects(rows)),
+        lambda: out.csv("quality_summary", quality.quality_summary(rows)),
+        lambda: out.csv("freq_album_name", profiling.frequency(rows, "album_name")),
+        lambda: out.csv("freq_duration", profiling.frequency(rows, "duration_ms")),
+        lambda: out.csv("top_keys", profiling.top_k(rows, "key", 5)),
+        lambda: out.csv(
+            "sorted_narrow_table", profiling.ranked_descending(rows, ["popularity", "speechiness", "instrumentalness"])
+        ),
+        lambda: out.csv("name_length_buckets", profiling.name_length_buckets(rows)),
+        lambda: out.csv("album_words_by_genre", profiling.album_words_by_genre(rows)),
+    )
     return out.result()
 
 
@@ -182,10 +244,12 @@ def frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("field_19").alias("tempo"),
         F.col("field_21").alias("track_genre"),
     )
-    out.csv("freq_danceability", profiling.frequency(fields, "danceability"))
-    out.csv("freq_energy", profiling.frequency(fields, "energy"))
-    out.csv("top_genres", profiling.top_k(fields, "track_genre", 50))
-    out.csv("distinct_triples", profiling.distinct_rows(fields, ["popularity", "energy", "tempo"]))
+    out.run_chains(
+        lambda: out.csv("freq_danceability", profiling.frequency(fields, "danceability")),
+        lambda: out.csv("freq_energy", profiling.frequency(fields, "energy")),
+        lambda: out.csv("top_genres", profiling.top_k(fields, "track_genre", 50)),
+        lambda: out.csv("distinct_triples", profiling.distinct_rows(fields, ["popularity", "energy", "tempo"])),
+    )
     return out.result()
 
 
@@ -195,9 +259,11 @@ def notebook_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_track_lines(spark, data_dir)
     unquoted = lines.unquoted_lines(raw).join(lines.valid_files(raw), "file_name", "left_semi")
     parsed = lines.parse_track_lines(unquoted.filter(F.col("line_no") > 1)).drop("row_id")
-    out.csv("describe_tracks", profiling.describe_columns(parsed, NUMERIC_COLUMNS))
-    out.csv("top_danceability", profiling.top_k(parsed, "danceability", 50))
-    out.csv("top_genres", profiling.top_k(parsed, "track_genre", 50))
+    out.run_chains(
+        lambda: out.csv("describe_tracks", profiling.describe_columns(parsed, NUMERIC_COLUMNS)),
+        lambda: out.csv("top_danceability", profiling.top_k(parsed, "danceability", 50)),
+        lambda: out.csv("top_genres", profiling.top_k(parsed, "track_genre", 50)),
+    )
     return out.result()
 
 
