@@ -41,7 +41,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output-dir")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tracklab-{args.name}").getOrCreate()
+    # No web UI: batch runs are observed through logs and the event log.
+    spark = (
+        SparkSession.builder.appName(f"tracklab-{args.name}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.output_dir:
         spark.conf.set(OUTPUT_DIR_CONF, args.output_dir)
     find(args.name)(spark, args.data_dir).show(args.show, truncate=False)
