@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.functions.text import split_items, trim_chars
-from tracklab.schema import TRACK_COLUMNS
 
 REQUIRED_KEYS = ["track_id", "track_name", "artists"]
 
@@ -74,8 +73,3 @@ def credited_artists(rows: DataFrame, keep: list[str]) -> DataFrame:
         .select(*keep, trim_chars("_item", " \t").alias("artist"))
         .filter(F.col("artist") != "")
     )
-
-
-def track_columns(df: DataFrame) -> DataFrame:
-    """Project the 21 catalogue columns, in order."""
-    return df.select(*TRACK_COLUMNS)
