@@ -115,3 +115,13 @@ def test_every_report_plan_stays_in_the_jvm(spark, folder, fn):
                 "approx_feature_quantiles", "describe_tracks", "feature_correlations", "feature_regressions",
                 "quality_summary", "sorted_narrow_table", "table_shape", "cluster_outcomes",
             }
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, folder):
+    dedup = plan_of(reports.dedup_tracks(spark, folder))
+    assert "WindowGroupLimit" in dedup and "Partial" in dedup
+    preview = plan_of(line_reports.preview_before_after(spark, folder))
+    assert preview.count("WindowGroupLimit") >= 2
+    for fn in (reports.artist_stats, reports.artist_summary, graph_reports.artist_degrees, reports.genre_profile):
+        plan = plan_of(fn(spark, folder))
+        assert "partial_count" in plan or "partial_avg" in plan, fn.__name__
