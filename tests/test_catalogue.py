@@ -44,3 +44,13 @@ def test_unfinished_snapshot_is_ignored(spark):
     ).parquet(path + "/v00000099")
     got = {(r.track_id, r.row_id) for r in catalogue.read_catalogue(spark, path).collect()}
     assert got == {("a", 5), ("b", 9), ("c", 3)}
+
+
+def test_replay_writes_no_new_snapshot(spark):
+    path = tempfile.mkdtemp(prefix="cat-") + "/catalogue"
+    first = catalogue.merge_batch(spark, path, spark.createDataFrame(BATCHES[0], TRACK_SCHEMA))
+    again = catalogue.merge_batch(spark, path, spark.createDataFrame(BATCHES[0], TRACK_SCHEMA))
+    assert again == first
+    assert catalogue.snapshot_versions(spark, path) == [0, first]
+    beaten = [row(50, "a", 1)]
+    assert catalogue.merge_batch(spark, path, spark.createDataFrame(beaten, TRACK_SCHEMA)) == first

@@ -7,7 +7,10 @@ partially before the shuffle).  Because "keep the lowest" is associative,
 commutative and idempotent, the result is the same for any batch order and
 any split into batches, and replaying a batch changes nothing.
 
-Each merge writes a new snapshot folder ``v<number>``; Spark's ``_SUCCESS``
+A merge first finds the batch rows that improve the catalogue (new track
+ids or lower row ids) with a join on two narrow columns; a batch that
+improves nothing, such as a replay, writes nothing.  Otherwise the merge
+writes a new snapshot folder ``v<number>``; Spark's ``_SUCCESS``
 marker is written last, so a merge that stops half-way leaves no complete
 snapshot and the previous one stays current.  Rerunning the merge
 overwrites the unfinished folder.
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tracklab.operators.cleaning import dedup_tracks
 from tracklab.schema import TRACK_COLUMNS, TRACK_SCHEMA
+from tracklab.session import checkpoint_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,13 +76,38 @@ def merged(current: DataFrame, batch: DataFrame) -> DataFrame:
     return dedup_tracks(current.select(*TRACK_COLUMNS).unionByName(incoming))
 
 
+def improving_rows(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows that would change the catalogue: new track ids or lower row ids.
+
+    Only ``track_id`` and ``row_id`` of the catalogue take part in the join,
+    so finding that a batch changes nothing reads two narrow columns.
+    """
+    incoming = dedup_tracks(
+        batch.select(*TRACK_COLUMNS).filter(F.col("track_id").isNotNull() & (F.col("track_id") != ""))
+    )
+    known = current.select("track_id", F.col("row_id").alias("_current_row_id"))
+    return (
+        incoming.join(known, "track_id", "left")
+        .filter(F.col("_current_row_id").isNull() | (F.col("row_id") < F.col("_current_row_id")))
+        .select(*TRACK_COLUMNS)
+    )
+
+
 def merge_batch(spark: SparkSession, catalogue_path: str, batch: DataFrame, max_files: int | None = None) -> int:
-    """Merge one batch into the catalogue; returns the new snapshot number."""
+    """Merge one batch into the catalogue; returns the current snapshot number.
+
+    A batch that improves nothing (a replay, or rows already beaten) writes
+    no snapshot at all.
+    """
+    checkpoint_dir(spark)
     create_catalogue(spark, catalogue_path)
     versions = snapshot_versions(spark, catalogue_path)
     current = read_catalogue(spark, catalogue_path)
+    changes = improving_rows(current, batch).checkpoint(eager=True)
+    if changes.isEmpty():
+        return versions[-1]
     target = versions[-1] + 1
-    result = merged(current, batch)
+    result = merged(current, changes)
     if max_files:
         result = result.coalesce(max_files)
     result.write.mode("overwrite").parquet(_snapshot_path(catalogue_path, target))
