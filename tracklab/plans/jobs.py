@@ -331,3 +331,55 @@ SELECT 'freq_danceability' AS output, CAST(count(*) AS BIGINT) AS rows FROM (SEL
 UNION ALL SELECT 'freq_energy', count(*) FROM (SELECT DISTINCT energy FROM f)
 UNION ALL SELECT 'top_genres', least(50, count(*)) FROM (SELECT DISTINCT track_genre FROM f)
 UNION ALL SELECT 'distinct_triples', count(*) FROM (SELECT DISTINCT popularity, energy, tempo FROM f)"""
+
+
+def _bind_line_sql() -> str:
+    from tracklab.plans import line_reports as LR
+
+    num = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+    def integer(x: str) -> str:
+        return (
+            f"CASE WHEN regexp_matches({x}, '^[+-]?[0-9]+$') THEN TRY_CAST({x} AS BIGINT) "
+            f"WHEN regexp_matches({x}, {num}) AND CAST({x} AS DOUBLE) = floor(CAST({x} AS DOUBLE)) "
+            f"THEN TRY_CAST(CAST({x} AS DOUBLE) AS BIGINT) END"
+        )
+
+    def number(x: str) -> str:
+        return f"CASE WHEN regexp_matches({x}, {num}) THEN CAST({x} AS DOUBLE) END"
+
+    once = """once AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (
+      PARTITION BY file_name, line_no ORDER BY landed_at, line_id) AS _rn FROM track_lines) WHERE _rn = 1)"""
+    cte = LR.CONSISTENT_SQL_CTE.replace("FROM track_lines", "FROM once")
+    rows = f"""rowsx AS (SELECT p[2] AS track_id, p[3] AS artists, p[4] AS album_name, p[5] AS track_name,
+        {integer('p[6]')} AS popularity, {integer('p[7]')} AS duration_ms, {integer('p[11]')} AS key,
+        {number('p[14]')} AS speechiness, {number('p[17]')} AS instrumentalness, p[21] AS track_genre
+      FROM (SELECT string_split(line, ',') AS p FROM cons WHERE line_no > 1)),
+    gated AS (SELECT *, CASE
+        WHEN regexp_matches(track_id, '^\\s*$') OR regexp_matches(artists, '^\\s*$')
+          OR regexp_matches(track_name, '^\\s*$') THEN 'empty_key'
+        WHEN duration_ms IS NULL OR duration_ms <= 0 THEN 'duration'
+        WHEN popularity IS NULL OR popularity = 0 THEN 'popularity' END AS reason FROM rowsx),
+    passed AS (SELECT * FROM gated WHERE reason IS NULL),
+    pairs AS (SELECT DISTINCT lower(replace(coalesce(track_genre, ''), '"', '')) AS genre,
+                              lower(replace(coalesce(album_name, ''), '"', '')) AS album FROM rowsx),
+    words AS (SELECT genre, unnest(regexp_split_to_array(album, '[^a-z0-9]+')) AS word FROM pairs)"""
+    return f"""WITH {once}, {cte}, {rows}
+SELECT 'preview_before_after' AS output, CAST(count(*) AS BIGINT) AS rows FROM ({LR.PREVIEW_BEFORE_AFTER_SQL})
+UNION ALL SELECT 'freq_album_name', count(*) FROM (SELECT DISTINCT album_name FROM rowsx)
+UNION ALL SELECT 'freq_duration', count(*) FROM (SELECT DISTINCT duration_ms FROM rowsx)
+UNION ALL SELECT 'top_keys', least(5, count(*)) FROM (SELECT DISTINCT key FROM rowsx)
+UNION ALL SELECT 'sorted_narrow_table', count(*) FROM rowsx
+UNION ALL SELECT 'quality_passed', count(*) FROM passed
+UNION ALL SELECT 'quality_rejects', count(*) FROM gated WHERE reason IS NOT NULL
+UNION ALL SELECT 'quality_summary', 1
+UNION ALL SELECT 'artist_summary', count(DISTINCT a) FROM (
+  SELECT trim(unnest(string_split(artists, ';')), ' 	') AS a FROM passed) WHERE a <> ''
+UNION ALL SELECT 'name_length_buckets', count(DISTINCT CASE WHEN length(coalesce(track_name, '')) <= 20 THEN 'S'
+  WHEN length(coalesce(track_name, '')) <= 50 THEN 'M' ELSE 'L' END) FROM rowsx
+UNION ALL SELECT 'album_words_by_genre', count(*) FROM (SELECT DISTINCT genre, word FROM words
+  WHERE length(word) > 1 AND word NOT IN ('the','a','an','and','or','in','of','on','for','with','ao','de'))"""
+
+
+# Row counts of every output of the text profiling job.
+PROFILE_AND_GATE_JOB_SQL = _bind_line_sql()
