@@ -383,3 +383,21 @@ UNION ALL SELECT 'album_words_by_genre', count(*) FROM (SELECT DISTINCT genre, w
 
 # Row counts of every output of the text profiling job.
 PROFILE_AND_GATE_JOB_SQL = _bind_line_sql()
+
+
+def _bind_overview_sql() -> str:
+    from tracklab.plans import line_reports as LR
+
+    num = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+    fields = f"""f AS (SELECT trim(p[9], ' \t') AS d, trim(p[21], ' \t') AS g FROM (
+      SELECT string_split(regexp_replace(line, '\r$', ''), ',') AS p FROM unq
+      WHERE line_no > 1 AND file_name IN (SELECT file_name FROM hv WHERE ok)))"""
+    return f"""WITH {LR.UNQUOTED_SQL_CTE}, hv AS ({LR.HEADER_VALIDATION_SQL}), {fields}
+SELECT 'describe_tracks' AS output, CAST(14 AS BIGINT) AS rows
+UNION ALL SELECT 'top_danceability', least(50, count(*)) FROM (
+  SELECT DISTINCT CASE WHEN regexp_matches(d, {num}) THEN CAST(d AS DOUBLE) END FROM f)
+UNION ALL SELECT 'top_genres', least(50, count(*)) FROM (SELECT DISTINCT CASE WHEN g <> '' THEN g END FROM f)"""
+
+
+# Row counts of the three outputs of the overview job.
+NOTEBOOK_OVERVIEW_JOB_SQL = _bind_overview_sql()
