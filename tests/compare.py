@@ -3,6 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
+
+
+def data_root() -> str:
+    """The folder that holds the test tables; tests that need it are skipped without it."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
 
 
 def duck(data_dir: str):

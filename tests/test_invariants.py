@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_equal
-from conftest import data_root
+from compare import data_root
 from tracklab.operators import cleaning, graph, profiling, quality, segments, stats
 from tracklab.plans import reports
 from tracklab.sources.tables import read_track_rows

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from tracklab.plans import graph_reports as G
 from tracklab.plans import jobs
 from tracklab.plans import reports as R

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from tracklab.operators import cleaning, stats
 from tracklab.plans import exports, graph_reports, line_reports, reports
 from tracklab.sources.tables import read_track_rows
@@ -110,7 +110,7 @@ def test_every_report_plan_stays_in_the_jvm(spark, folder, fn):
     # Only global aggregates and tiny per-partition offset tables may meet
     # in a single partition; their inputs are already reduced.
     for line in plan.splitlines():
-        if "Exchange SinglePartition" in line:
+        if "Arguments: SinglePartition" in line:
             assert fn.__name__ in {
                 "approx_feature_quantiles", "describe_tracks", "feature_correlations", "feature_regressions",
                 "quality_summary", "sorted_narrow_table", "table_shape", "cluster_outcomes",

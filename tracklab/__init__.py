@@ -7,4 +7,4 @@ Parquet scan and plan partial (map-side) aggregation.  Jobs in
 holds the incremental, checkpointed variants.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

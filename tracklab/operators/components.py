@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklab.llm.tables import saved
+from tracklab.sources.intermediate import saved
 
 
 def _content(links: DataFrame) -> tuple:

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tracklab.functions.numbers import parse_number
 from tracklab.functions.text import trim_chars
 from tracklab.operators.cleaning import credited_artists
+from tracklab.operators.components import component_labels
 from tracklab.operators.profiling import top_normalized_genres
 from tracklab.operators.quantiles import exact_group_median
 from tracklab.operators.segments import feature_means
 from tracklab.schema import FEATURES
+from tracklab.sources.intermediate import saved
 
 DEGREE_THRESHOLD = 50
 
@@ -43,10 +45,11 @@ def artist_degrees(edge_list: DataFrame) -> DataFrame:
 def thresholded_edges(edge_list: DataFrame, k: int = DEGREE_THRESHOLD) -> DataFrame:
     """Edges of artists whose degree is at least ``k`` (one pass, no pruning).
 
-    A semi-join against the qualifying artists; adaptive execution splits
-    the hot artist's partition if the join is shuffled.
+    A semi-join against the qualifying artists.  They are saved first, so both
+    sides of the join come straight from a shuffle and adaptive execution can
+    split the partition of a hot artist.
     """
-    retained = artist_degrees(edge_list).filter(F.col("degree") >= k).select("artist")
+    retained = saved(artist_degrees(edge_list).filter(F.col("degree") >= k).select("artist"), "retained-artists")
     return edge_list.join(retained, "artist", "left_semi")
 
 
@@ -169,55 +172,28 @@ def approx_artist_degrees(rows: DataFrame, relative_sd: float = 0.01) -> DataFra
     )
 
 
-def connected_components(edge_list: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edge_list: DataFrame) -> DataFrame:
     """Label every artist with the least artist name of its component.
 
-    Label propagation on the bipartite graph: tracks take the least label of
-    their artists, artists take the least label of their tracks.  Each round
-    also jumps pointers (an artist takes its label's label), which shortens
-    long chains geometrically.
-
-    The edges are checkpointed once as they are and once hash-partitioned by
-    track; checkpointed data keeps its partitioning, so the per-round join on
-    track does not reshuffle the edge list.  The join on artist is left to
-    adaptive execution: the label table (one row per artist) is broadcast
-    when it measures small, and otherwise the partition of a very large
-    artist is split.  Pre-partitioning the edges by artist would instead pin
-    that artist's edges to one task every round.  Labels are checkpointed
-    every round so the lineage stays one round deep; the loop reads one
-    number per round (how many labels changed) on the driver.
+    Artists of one track are linked through the least of them, so a track with
+    many credits gives as many links as it has credits.  The search goes on
+    until no label changes, however long the chains of artists are; the number
+    of steps grows with the logarithm of their length.
     """
-    n = int(edge_list.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    e = edge_list.select("artist", "track_id")
-    edges_saved = e.checkpoint(eager=True)
-    by_track = e.repartition(n, "track_id").checkpoint(eager=True)
-    labels = edges_saved.select("artist").distinct().withColumn("label", F.col("artist")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        track_label = edges_saved.join(labels, "artist").groupBy("track_id").agg(F.min("label").alias("tl"))
-        proposed = by_track.join(track_label, "track_id").groupBy("artist").agg(F.min("tl").alias("pl"))
-        stepped = labels.join(proposed, "artist", "left").select(
-            "artist", F.col("label").alias("old"), F.least("label", F.coalesce("pl", "label")).alias("label")
-        )
-        jumped = (
-            stepped.alias("s")
-            .join(
-                stepped.select(F.col("artist").alias("via"), F.col("label").alias("via_label")),
-                F.col("s.label") == F.col("via"),
-                "left",
-            )
-            .select("artist", "old", F.least("label", F.coalesce("via_label", "label")).alias("label"))
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.filter(F.col("label") != F.col("old")).count()
-        labels = jumped.select("artist", "label")
-        if changed == 0:
-            break
-    return labels
+    least = edge_list.groupBy("track_id").agg(F.min("artist").alias("b"))
+    links = edge_list.join(saved(least, "least-artists"), "track_id").select(F.col("artist").alias("a"), "b")
+    labels = component_labels(links)
+    return (
+        edge_list.select("artist").distinct()
+        .join(labels.withColumnRenamed("node", "artist"), "artist", "left")
+        .select("artist", F.coalesce("label", "artist").alias("label"))
+    )
 
 
 def collaboration_components(edge_list: DataFrame) -> DataFrame:
     """Per artist: its component (least artist name), artist and track counts."""
-    labels = connected_components(edge_list)
+    edge_list = saved(edge_list, "edges")
+    labels = saved(connected_components(edge_list), "artist-labels")
     tracks_per_component = (
         edge_list.join(labels, "artist")
         .select("label", "track_id")

@@ -173,13 +173,17 @@ _CSV_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0000",
     "emptyValue": "",
 }
 
 
+# A quoted field with spaces outside its quotes.
+_PADDED_QUOTES = r'(^|,) *("(?:[^"]++|"")*+") *(?=,|$)'
+
+
 def parse_track_lines(lines: DataFrame) -> DataFrame:
     """Parse data lines into the 21 typed track columns plus a ``_bad`` reason.
 
@@ -192,14 +196,14 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
     The work runs in three projections (split, type, check) so each field's
     parse is written once and the generated code stays small.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), _PADDED_QUOTES, "$1$2")
     keep = [c for c in lines.columns if c != "line"]
     specs = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(TRACK_SCHEMA.fields)]
-    fields = lines.select(*keep, F.from_csv(text, _TEXT_CSV_SCHEMA, _CSV_OPTIONS).alias("_p"))
+    fields = lines.select(*keep, F.from_csv(text, _TEXT_CSV_SCHEMA, _CSV_OPTIONS).alias("_p"), (text == "").alias("_empty"))
     texts = fields.select(
         *keep,
-        F.col("_p._corrupt").isNotNull().alias("_wrong_count"),
-        *[F.when(F.col(f"_p.c{i}") != "", F.col(f"_p.c{i}")).alias(f"_t{i}") for i, _, _ in specs],
+        (F.col("_p._corrupt").isNotNull() | F.col("_empty")).alias("_wrong_count"),
+        *[F.nullif(trim_chars(F.col(f"_p.c{i}")), F.lit("")).alias(f"_t{i}") for i, _, _ in specs],
     )
     # Numbers first as doubles (decimal or scientific); integers also exactly
     # when written with digits only.

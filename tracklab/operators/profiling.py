@@ -157,10 +157,14 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str = "row_
 def fixed_sample(df: DataFrame, n: int, seed: int, key: str = "row_id") -> DataFrame:
     """The ``n`` rows with the smallest md5 draws, ties by key ascending.
 
-    A top-n per partition followed by one merge of at most ``n`` rows per
-    partition; nothing else reaches a single task.
+    Only rows with draws that the smallest ``n`` are likely to have are sorted:
+    about twice ``n``, however many partitions the table has.  If they should be
+    too few, all rows are.
     """
-    return df.withColumn("_draw", md5_draw(key, seed)).orderBy("_draw", key).limit(n).drop("_draw")
+    drawn = df.withColumn("_draw", md5_draw(key, seed))
+    likely = drawn.filter(F.col("_draw") < F.lit((2 * n + 100) / max(1, df.count()) * 4294967296.0))
+    enough = likely.select(key).limit(n).count() >= n
+    return (likely if enough else drawn).orderBy("_draw", key).limit(n).drop("_draw")
 
 
 def name_length_buckets(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklab.sources.intermediate import saved
+
 
 def exact_group_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per ``group``: ``n`` and the exact median of ``value`` (NULL values ignored).
@@ -53,7 +55,8 @@ def exact_group_median(df: DataFrame, group: str, value: str) -> DataFrame:
         group, value, "_c", (F.col("_before") + F.col("_local_end")).alias("_end")
     )
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c"))
-    bounds = ranked.groupBy(group).agg(F.min("_start").alias("_base"), F.sum("_c").alias("n"))
+    # Saved, so that adaptive execution can split a hot group in the join below.
+    bounds = saved(ranked.groupBy(group).agg(F.min("_start").alias("_base"), F.sum("_c").alias("n")), "group-bounds")
     lo_rank = F.floor((F.col("n") + 1) / 2)
     hi_rank = F.floor(F.col("n") / 2) + 1
     pos_start = F.col("_start") - F.col("_base")

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Text written for NULL in delimited files.  It never collides with a real
-# value because real values that look like it are quoted.
-CSV_NULL = "\\N"
+# NULL is written as nothing between separators, and an empty text as two quotes.
+# The reader is told to call the former this, so that it stays apart from the latter.
+READ_NULL = "\u0000NULL\u0000"
 
 
 def _layout(df: DataFrame, max_files: int | None, repartition_by: list[str] | None) -> DataFrame:
@@ -55,7 +55,8 @@ def _text_options(sep: str, header: bool) -> dict:
         "quote": '"',
         "escape": '"',
         "quoteAll": "false",
-        "nullValue": CSV_NULL,
+        "nullValue": "",
+        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
@@ -88,7 +89,7 @@ def read_csv_table(
 ) -> DataFrame:
     """Read text written by :func:`write_csv_table` back with an explicit schema."""
     opts = _text_options(sep, header)
-    opts.update({"multiLine": "true", "mode": "FAILFAST", "nanValue": "NaN"})
+    opts.update({"nullValue": READ_NULL, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST", "nanValue": "NaN"})
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
