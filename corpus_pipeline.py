@@ -15,7 +15,8 @@ from tracklab.llm.importance import Selection
 from tracklab.llm.jaccard_join import jaccard_components
 from tracklab.llm.mixing import mixed_documents
 from tracklab.llm.queries import encoded_documents
-from tracklab.llm.tables import read_table, saved
+from tracklab.llm.tables import read_table
+from tracklab.sources.intermediate import saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

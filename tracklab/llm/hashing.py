@@ -11,8 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Text handled at once; the arrays below take about 40 bytes for each byte of it.
-CHUNK_BYTES = 4_000_000
+# Text handled at once; the arrays below take about 50 bytes for each byte of it.
+CHUNK_BYTES = 1_000_000
 
 WHITE_SPACE = b" \t\n\v\f\r"
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tracklab.llm.hashing import WHITE_SPACE, byte_classes, run_hashes, text_chunks, word_hashes
 from tracklab.llm.mixing import PLACE_BITS, budget_thresholds
-from tracklab.llm.tables import saved
+from tracklab.sources.intermediate import saved
 
 # Words and pairs are counted in this many buckets, whatever the corpus holds.
 BUCKETS = 2**20
@@ -31,6 +31,9 @@ LEAST_RATIO = 1.0
 LEAST_DEVIANCE = 20.0
 # Weights beyond this are as sure as can be.
 LARGEST_WEIGHT = 1000.0
+# Labelled good documents that are counted as target; of more, a random part of about this size.
+# Their ids are broadcast, at 8 bytes each, so that texts need not be shuffled.
+TARGET_DOCUMENTS = 200_000
 # One labelled document in five is not counted as target and serves to find the cut.
 HELD_OUT = 5
 
@@ -83,7 +86,9 @@ def fit(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     the Spark driver has the size of the buckets, whatever the corpus holds.
     """
     counted = labelled.filter(F.col("good") & (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) > 0))
-    marked = docs.join(counted, "doc_id", "left").select(F.coalesce("good", F.lit(False)).alias("is_target"), "text")
+    share = min(1.0, TARGET_DOCUMENTS / max(1, counted.count()))
+    counted = counted.filter(F.pmod(F.xxhash64(F.lit("target"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    marked = docs.join(F.broadcast(counted), "doc_id", "left").select(F.coalesce("good", F.lit(False)).alias("is_target"), "text")
     parts = (
         marked.mapInArrow(_count, "part int, raw binary, target binary")
         .groupBy("part")

@@ -29,12 +29,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklab.llm.components import component_labels
 from tracklab.llm.hashing import byte_classes, mix, shingle_sets, text_chunks, word_hashes
-from tracklab.llm.tables import documents_of, saved
+from tracklab.llm.tables import documents_of
+from tracklab.operators.components import component_labels
+from tracklab.sources.intermediate import saved
 
 # Shingles that one block of documents may hold.
 BLOCK_SHINGLES = 2_000_000
@@ -43,6 +44,9 @@ COMMON = 100
 # Sets larger than this never enumerate pairs: they would have over a thousand.
 LARGEST_SMALL_SET = 200
 
+# Leaders that each set is compared with before any others.
+LEADERS = 4
+
 PARCEL = "list int, block string, content binary"
 PROFILE = (
     "doc_id long, n_shingles long, set_key string, members binary, size int, needed int, rarest array<long>, scan long"
@@ -195,17 +199,27 @@ def cheapest_boundary(sets: DataFrame, percent: int) -> int:
 
 
 def meeting_places(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Step 2: (place, set_key) such that sets that link meet in one place at least."""
+    """Step 2: (place, set_key, size, left) such that sets that link meet in one place at least.
+
+    ``left`` is how many shared members a set still has there, in order of rarity.
+    Where two sets first meet, neither can have more than that in common.
+    """
     pairs = F.expr(
         "flatten(transform(sequence(1, size(rarest)), i -> transform(slice(rarest, i + 1, size(rarest)),"
-        " x -> xxhash64(element_at(rarest, i), x))))"
+        " x -> struct(xxhash64(element_at(rarest, i), x) as place, shared - i + 1 as left))))"
     )
     # The last member is only there for the pairs.
-    single = F.expr("slice(rarest, 1, size - needed + 1 - (size - shared))")
+    single = F.expr("transform(slice(rarest, 1, shared - needed + 1), (x, i) -> struct(x as place, shared - i as left))")
     sets = sets.withColumn("shared", (F.length("members") / 8).cast("int"))
-    small = sets.filter(F.col("size") <= boundary).select("set_key", F.explode(pairs).alias("place"))
-    large = sets.filter(100 * F.col("size") >= percent * (boundary + 1)).select("set_key", F.explode(single).alias("place"))
-    return small.union(large).select("place", "set_key")
+    small = sets.filter(F.col("size") <= boundary).select("set_key", "size", F.inline(pairs))
+    large = sets.filter(100 * F.col("size") >= percent * (boundary + 1)).select("set_key", "size", F.inline(single))
+    return small.union(large).select("place", "set_key", "size", "left")
+
+
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets that first meet in a place can have enough in common."""
+    size, left = F.col(f"{a}size") + F.col(f"{b}size"), F.least(F.col(f"{a}left"), F.col(f"{b}left"))
+    return left * (100 + percent) >= size * percent
 
 
 def similar(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -229,42 +243,56 @@ def similar(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def leaders_met(places: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets and leaders of their groups, a few for each set.
+
+    Each of LEADERS random orders picks one place for each set; sets that are
+    alike mostly get the same one.  Of the sets there, the one with the fewest
+    unique members leads, as it is the likeliest to be like the others.
+    """
+    member = F.struct("set_key", "size", "left")
+    picked = [
+        F.min_by(F.struct("place", "size", "left"), F.xxhash64("place", F.lit(i)))
+        for i in range(LEADERS)
+    ]
+    chosen = (
+        places.groupBy("set_key")
+        .agg(F.array(*picked).alias("picked"))
+        .select("set_key", F.inline(F.array_distinct("picked")))
+    )
+    leaders = chosen.groupBy("place").agg(F.max_by(member, F.struct(F.col("left") / F.col("size"), "set_key")).alias("b"))
+    return (
+        chosen.join(leaders, "place")
+        .filter(F.col("set_key") != F.col("b.set_key"))
+        .filter(may_link("", "b.", percent))
+        .select(F.col("set_key").alias("a"), F.col("b.set_key").alias("b"))
+        .distinct()
+    )
+
+
+def others_met(places: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets that meet, may link, and are not in one component yet."""
+    known = labels.withColumnRenamed("node", "set_key")
+    now = places.join(known, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
+    now = saved(now, "places")
+    unsettled = now.groupBy("place").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    rest = now.join(saved(unsettled.select("place"), "unsettled"), "place", "left_semi")
+    one, other = (rest.select("place", *[F.col(c).alias(f"{x}_{c}") for c in ("set_key", "label", "size", "left")]) for x in "ab")
+    apart = F.col("a_label") < F.col("b_label")
+    return (
+        one.join(other, (one["place"] == other["place"]) & apart & may_link("a_", "b_", percent))
+        .select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b"))
+        .distinct()
+    )
+
+
 def link_sets(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Step 3: (node, label) for all sets that link with another; equal labels mean one component."""
-    spark = sets.sparkSession
-    labels, links = None, spark.createDataFrame([], "a string, b string")
-    for leader in (F.min, F.max, None):
-        now = places.withColumn("label", F.col("set_key"))
-        if labels is not None:
-            known = labels.withColumnRenamed("node", "set_key")
-            now = places.join(known, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-        now = saved(now, "places")
-        led = F.struct("set_key", "label")
-        open_places = saved(
-            now.groupBy("place")
-            .agg(F.min("label").alias("low"), F.max("label").alias("high"), (leader or F.min)(led).alias("leader"))
-            .filter("low != high"),
-            "open-places",
-        )
-        if open_places.isEmpty():
-            break
-        if leader:
-            # Of the leaders that a set meets, the one it meets most often.
-            met = (
-                now.join(open_places, "place")
-                .filter("label != leader.label")
-                .groupBy(F.col("set_key").alias("a"), F.col("leader.set_key").alias("b"))
-                .count()
-                .groupBy("a")
-                .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-            )
-        else:
-            rest = now.join(open_places.select("place"), "place")
-            other = rest.select("place", F.col("set_key").alias("b"), F.col("label").alias("label_b"))
-            met = rest.join(other, "place").filter("label < label_b").select(F.col("set_key").alias("a"), "b").distinct()
-        links = saved(links.union(similar(met, sets, percent)), "similar")
-        labels = saved(component_labels(links), "labels")
-    return component_labels(links) if labels is None else labels
+    places = saved(places, "places")
+    links = saved(similar(leaders_met(places, percent), sets, percent), "similar")
+    labels = saved(component_labels(links), "labels")
+    more = saved(similar(others_met(places, labels, percent), sets, percent), "similar")
+    return labels if more.isEmpty() else component_labels(links.union(more))
 
 
 def jaccard_components(

@@ -23,9 +23,10 @@ from tracklab.llm.mixing import mix_sources
 from tracklab.llm.pii import KINDS, find_personal_data
 from tracklab.llm.secret_scan import RULES, find_secrets
 from tracklab.llm.spans import written
-from tracklab.llm.tables import new_folder, read_table
+from tracklab.llm.tables import read_table
 from tracklab.llm.token_counts import count_pieces
 from tracklab.llm.token_files import read_documents, write_token_files
+from tracklab.sources.intermediate import new_folder
 
 
 def tokenizer_file() -> str:

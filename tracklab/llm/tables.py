@@ -1,14 +1,10 @@
-"""Reading documents and keeping intermediate tables on shared storage."""
+"""Reading documents."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklab.session import checkpoint_dir
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -20,20 +16,3 @@ def documents_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(
         docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text")
     )
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """The path of a folder for one run, under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to shared storage and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation,
-    and values that depend on how rows were dealt to tasks stay as they are.
-    """
-    spark = df.sparkSession
-    path = new_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -36,8 +36,8 @@ PAGE = (
 )
 # A page ends after the document that brings it to this many ids.
 PAGE_IDS = 500_000
-# Pieces that a worker remembers the ids of, at some 50 bytes each.
-REMEMBERED = 3_000_000
+# Pieces that a worker remembers the ids of, at some 30 bytes each.
+REMEMBERED = 1_500_000
 
 PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
 NOT_BY_PIECE = re.compile(r"\A | (?:\s|\Z)")
@@ -76,7 +76,7 @@ class Encoder:
     def _forget(self) -> None:
         # Sorted hashes of words; the ids of word i are ids[starts[i] : starts[i] + counts[i]].
         self.hashes = np.zeros(0, np.uint64)
-        self.starts = self.counts = np.zeros(0, np.int64)
+        self.starts = self.counts = np.zeros(0, np.uint32)
         self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -90,12 +90,12 @@ class Encoder:
         others = [i for i, x in enumerate(new) if x is None]
         for i, ids in zip(others, self._encode([words[i] for i in others])):
             new[i] = ids
-        counts = np.array([len(x) for x in new], np.int64)
+        counts = np.array([len(x) for x in new], np.uint32)
         starts = len(self.ids) + np.cumsum(counts) - counts
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, int(counts.sum()))])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
-        self.starts, self.counts = np.insert(self.starts, at, starts), np.insert(self.counts, at, counts)
+        self.starts, self.counts = np.insert(self.starts, at, starts.astype(np.uint32)), np.insert(self.counts, at, counts)
 
     def _whole(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The numbers of the texts that can't be encoded piece by piece."""
@@ -143,7 +143,7 @@ class Encoder:
         new = example[~known]
         self._learn(distinct[~known], [raw[a : a + n].decode() for a, n in zip(starts[new].tolist(), lengths[new].tolist())])
         word = np.searchsorted(self.hashes, distinct)[place]
-        n_ids = self.counts[word]
+        n_ids = self.counts[word].astype(np.int64)
         ends = np.cumsum(n_ids)
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[word] - ends + n_ids, n_ids)]
         cuts = np.append(0, ends)[np.cumsum(counts)]
