@@ -44,8 +44,9 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     Yields the first row's number, the texts' bytes, and where each text starts
     and the last one ends.  Null must have been replaced before.
     """
-    texts = batch.column(column).cast(pa.large_string())
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    texts = batch.column(column)
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    ends = np.frombuffer(texts.buffers()[1] or bytes(8), kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):

@@ -14,6 +14,7 @@ little-endian), ``offsets`` (32-bit little-endian), ``doc_ids`` and
 from __future__ import annotations
 
 import json
+import os
 import re
 import string
 from collections.abc import Callable, Iterator
@@ -35,9 +36,9 @@ PAGE = (
     "part int, page int, start long, n_ids long, words binary, offsets binary, doc_ids array<long>, doc_ends array<long>"
 )
 # A page ends after the document that brings it to this many ids.
-PAGE_IDS = 500_000
+PAGE_IDS = 250_000
 # Pieces that a worker remembers the ids of, at some 30 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
 NOT_BY_PIECE = re.compile(r"\A | (?:\s|\Z)")
@@ -61,6 +62,8 @@ class Encoder:
     """
 
     def __init__(self, path: str) -> None:
+        # Spark runs a task on every core; threads of the library would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         kind = json.loads(self.tokenizer.to_str())
         before = kind["pre_tokenizer"] or {}
