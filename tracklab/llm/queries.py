@@ -8,9 +8,7 @@ row and adds digests that make results easy to compare.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,14 +82,9 @@ def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Write token files and read back start, length and checksum of each document."""
-
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32).astype("int64")
-
     folder = new_folder(spark, "token-files")
     write_token_files(docs, folder, tokenizer_file(), end_id=2)
-    return read_documents(spark, folder).select("doc_id", "start", "n_tokens", crc32("ids").alias("ids_crc32"))
+    return read_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ PAGE = (
 )
 # A page ends after the document that brings it to this many ids.
 PAGE_IDS = 250_000
+# Offsets of more parts than this are joined by shuffling instead of broadcasting.
+BROADCAST_PARTS = 500_000
 # Pieces that a worker remembers the ids of, at some 30 bytes each.
 REMEMBERED = 1_000_000
 
@@ -215,10 +217,13 @@ def write_token_files(
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of a folder of token files, with ``start`` counted from the first id of all."""
     pages = spark.read.schema(PAGE).parquet(folder)
-    # One row for each part, and as many parts as the files were written in.
+    # One row for each part; write_token_files makes as many as the session has shuffle partitions.
     sizes = pages.groupBy("part").agg(F.sum("n_ids").alias("held"))
     before = F.sum("held").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    return pages.join(sizes.select("part", F.coalesce(before, F.lit(0)).alias("before")), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    offsets = sizes.select("part", F.coalesce(before, F.lit(0)).alias("before"))
+    if sizes.count() <= BROADCAST_PARTS:
+        offsets = F.broadcast(offsets)
+    return pages.join(offsets, "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
