@@ -44,8 +44,8 @@ COMMON = 100
 # Sets larger than this never enumerate pairs: they would have over a thousand.
 LARGEST_SMALL_SET = 200
 
-# Leaders that each set is compared with before any others.
-LEADERS = 4
+# Places where each set looks for a leader before it is compared with any others.
+PLACES_ASKED = 16
 
 PARCEL = "list int, block string, content binary"
 PROFILE = (
@@ -244,29 +244,25 @@ def similar(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def leaders_met(places: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets and leaders of their groups, a few for each set.
+    """Pairs (a, b) of a set and the leader of its group.
 
-    Each of LEADERS random orders picks one place for each set; sets that are
-    alike mostly get the same one.  Of the sets there, the one with the fewest
-    unique members leads, as it is the likeliest to be like the others.
+    In each place the set with the fewest unique members leads, as it is the
+    likeliest to be like the others.  Each set looks at PLACES_ASKED of its places,
+    which are mostly the same ones for sets that are alike, and takes the leader
+    that it meets most often.
     """
     member = F.struct("set_key", "size", "left")
-    picked = [
-        F.min_by(F.struct("place", "size", "left"), F.xxhash64("place", F.lit(i)))
-        for i in range(LEADERS)
-    ]
-    chosen = (
-        places.groupBy("set_key")
-        .agg(F.array(*picked).alias("picked"))
-        .select("set_key", F.inline(F.array_distinct("picked")))
-    )
-    leaders = chosen.groupBy("place").agg(F.max_by(member, F.struct(F.col("left") / F.col("size"), "set_key")).alias("b"))
+    leaders = places.groupBy("place").agg(F.max_by(member, F.struct(F.col("left") / F.col("size"), "set_key")).alias("b"))
+    own = F.array_sort(F.collect_list(F.struct(F.xxhash64("place").alias("order"), "place", "size", "left")))
+    chosen = places.groupBy("set_key").agg(F.slice(own, 1, PLACES_ASKED).alias("own")).select("set_key", F.inline("own"))
     return (
         chosen.join(leaders, "place")
         .filter(F.col("set_key") != F.col("b.set_key"))
         .filter(may_link("", "b.", percent))
-        .select(F.col("set_key").alias("a"), F.col("b.set_key").alias("b"))
-        .distinct()
+        .groupBy(F.col("set_key").alias("a"), F.col("b.set_key").alias("b"))
+        .count()
+        .groupBy("a")
+        .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
 
 
