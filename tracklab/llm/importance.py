@@ -1,7 +1,9 @@
 """Select documents that resemble target text, by importance resampling.
 
 Two bags of hashed words and word pairs are counted: one over documents labelled
-as good (the target), one over all documents (the raw text).  A document's
+as good (the target), one over all labelled documents (the raw text; others could
+be copies, which labels seldom cover, and would make their words look rare in the
+target).  A document's
 weight is the logarithm of how much likelier the target makes it.  Adding Gumbel
 noise to the weights and keeping the k largest draws k documents without
 replacement, in proportion to their weights.
@@ -29,24 +31,31 @@ PARTS = 64
 # expect: by a factor of e at least, and with a deviance that chance rarely gives.
 LEAST_RATIO = 1.0
 LEAST_DEVIANCE = 20.0
+# A difference that fewer than this share of the labelled documents could make is
+# no evidence: they may be copies of one text, with all its ordinary words.
+LEAST_SHARE = 0.002
 # Weights beyond this are as sure as can be.
 LARGEST_WEIGHT = 1000.0
-# Labelled good documents that are counted as target; of more, a random part of about this size.
+# Labelled documents that are counted; of more, a random part of about this size.
 # Their ids are broadcast, at 8 bytes each, so that texts need not be shuffled.
-TARGET_DOCUMENTS = 200_000
-# One labelled document in five is not counted as target and serves to find the cut.
+LABELLED_DOCUMENTS = 200_000
+# One labelled document in five is not counted and serves to find the cut.
 HELD_OUT = 5
 
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
 def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all words, marks and pairs of neighbours, and the text that each belongs to."""
+    """The buckets of all words, marks and pairs of neighbours, and the text that each belongs to.
+
+    Each text names a bucket once: a word that one text repeats is no more evidence than a single one.
+    """
     words, counts = word_hashes(data, bounds, byte_classes(WHITE_SPACE, _PUNCTUATION))
     owner = np.repeat(np.arange(len(counts)), counts)
     together = owner[1:] == owner[:-1]
-    hashes = np.concatenate([words, run_hashes(words, 2)[together]])
-    return (hashes % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([owner, owner[1:][together]])
+    buckets = (np.concatenate([words, run_hashes(words, 2)[together]]) % np.uint64(BUCKETS)).astype(np.int64)
+    both = np.unique(np.concatenate([owner, owner[1:][together]]) * BUCKETS + buckets)
+    return both % BUCKETS, both // BUCKETS
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,24 +80,25 @@ def _add(counts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": counts["part"].iloc[:1], **{c: [x] for c, x in total.items()}})
 
 
-def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+def log_ratios(raw: np.ndarray, target: np.ndarray, documents: int) -> np.ndarray:
     """The weight of each bucket: log of target over raw likelihood, or 0 where that may be chance."""
     expected = raw * (target.sum() / max(1, raw.sum()))
     ratio = np.log((target + 1) / (expected + 1))
     deviance = 2 * (target * np.log(np.maximum(target, 1) / np.maximum(expected, 1e-9)) - target + expected)
-    return np.where((np.abs(ratio) >= LEAST_RATIO) & (deviance >= LEAST_DEVIANCE), ratio, 0).astype(np.float32)
+    return np.where((np.abs(ratio) >= LEAST_RATIO) & (deviance >= max(LEAST_DEVIANCE, 2 * LEAST_SHARE * documents)), ratio, 0).astype(np.float32)
 
 
 def fit(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
-    """Count both bags over all documents (doc_id, text) and return the weights of the buckets.
+    """Count both bags over labelled documents (doc_id, text) and return the weights of the buckets.
 
     ``labelled`` has ``doc_id`` and ``good``, one row for each id.  What comes to
     the Spark driver has the size of the buckets, whatever the corpus holds.
     """
-    counted = labelled.filter(F.col("good") & (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) > 0))
-    share = min(1.0, TARGET_DOCUMENTS / max(1, counted.count()))
-    counted = counted.filter(F.pmod(F.xxhash64(F.lit("target"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    marked = docs.join(F.broadcast(counted), "doc_id", "left").select(F.coalesce("good", F.lit(False)).alias("is_target"), "text")
+    counted = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) > 0)
+    documents = counted.count()
+    share = min(1.0, LABELLED_DOCUMENTS / max(1, documents))
+    counted = counted.filter(F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    marked = docs.join(F.broadcast(counted), "doc_id").select(F.col("good").alias("is_target"), "text")
     parts = (
         marked.mapInArrow(_count, "part int, raw binary, target binary")
         .groupBy("part")
@@ -98,7 +108,8 @@ def fit(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     )
     if not parts:
         return np.zeros(BUCKETS, np.float32)
-    return log_ratios(*(np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]).astype(float) for c in ("raw", "target")))
+    raw, target = (np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]).astype(float) for c in ("raw", "target"))
+    return log_ratios(raw, target, int(documents * share))
 
 
 def weight_of(ratios: np.ndarray) -> Callable[[Column], Column]:
