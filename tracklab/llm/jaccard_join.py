@@ -267,17 +267,31 @@ def leaders_met(places: DataFrame, percent: int) -> DataFrame:
 
 
 def others_met(places: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of sets that meet, may link, and are not in one component yet."""
+    """All pairs (a, b) of sets that meet, may link, and are not in one component yet.
+
+    Where several components meet in a place, the one with the most sets there is
+    at home and the sets of the others are guests.  Every pair sought has a guest,
+    so guests look for partners and the members of a large group never do.
+    """
     known = labels.withColumnRenamed("node", "set_key")
     now = places.join(known, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
     now = saved(now, "places")
-    unsettled = now.groupBy("place").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    rest = now.join(saved(unsettled.select("place"), "unsettled"), "place", "left_semi")
-    one, other = (rest.select("place", *[F.col(c).alias(f"{x}_{c}") for c in ("set_key", "label", "size", "left")]) for x in "ab")
-    apart = F.col("a_label") < F.col("b_label")
+    homes = (
+        now.groupBy("place", "label")
+        .count()
+        .groupBy("place")
+        .agg(F.max_by("label", F.struct("count", "label")).alias("home"), F.count("*").alias("components"))
+        .filter("components > 1")
+    )
+    guests = now.join(saved(homes.select("place", "home"), "homes"), "place").filter("label != home")
+    one = saved(guests, "guests").select("place", "home", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "label", "size", "left")])
+    other = now.select("place", *[F.col(c).alias(f"b_{c}") for c in ("set_key", "label", "size", "left")])
+    # Two guests meet once, in the order of their labels.
+    apart = (F.col("b_label") == F.col("home")) | (F.col("a_label") < F.col("b_label"))
     return (
-        one.join(other, (one["place"] == other["place"]) & apart & may_link("a_", "b_", percent))
-        .select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b"))
+        one.join(other, "place")
+        .filter((F.col("a_label") != F.col("b_label")) & apart & may_link("a_", "b_", percent))
+        .select(F.least("a_set_key", "b_set_key").alias("a"), F.greatest("a_set_key", "b_set_key").alias("b"))
         .distinct()
     )
 
