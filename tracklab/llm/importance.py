@@ -31,9 +31,6 @@ PARTS = 64
 # expect: by a factor of e at least, and with a deviance that chance rarely gives.
 LEAST_RATIO = 1.0
 LEAST_DEVIANCE = 20.0
-# A difference that fewer than this share of the labelled documents could make is
-# no evidence: they may be copies of one text, with all its ordinary words.
-LEAST_SHARE = 0.002
 # Weights beyond this are as sure as can be.
 LARGEST_WEIGHT = 1000.0
 # Labelled documents that are counted; of more, a random part of about this size.
@@ -80,12 +77,12 @@ def _add(counts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": counts["part"].iloc[:1], **{c: [x] for c, x in total.items()}})
 
 
-def log_ratios(raw: np.ndarray, target: np.ndarray, documents: int) -> np.ndarray:
+def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The weight of each bucket: log of target over raw likelihood, or 0 where that may be chance."""
     expected = raw * (target.sum() / max(1, raw.sum()))
     ratio = np.log((target + 1) / (expected + 1))
     deviance = 2 * (target * np.log(np.maximum(target, 1) / np.maximum(expected, 1e-9)) - target + expected)
-    return np.where((np.abs(ratio) >= LEAST_RATIO) & (deviance >= max(LEAST_DEVIANCE, 2 * LEAST_SHARE * documents)), ratio, 0).astype(np.float32)
+    return np.where((np.abs(ratio) >= LEAST_RATIO) & (deviance >= LEAST_DEVIANCE), ratio, 0).astype(np.float32)
 
 
 def fit(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
@@ -109,7 +106,7 @@ def fit(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     if not parts:
         return np.zeros(BUCKETS, np.float32)
     raw, target = (np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]).astype(float) for c in ("raw", "target"))
-    return log_ratios(raw, target, int(documents * share))
+    return log_ratios(raw, target)
 
 
 def weight_of(ratios: np.ndarray) -> Callable[[Column], Column]:
