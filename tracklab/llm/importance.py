@@ -1,9 +1,9 @@
 """Select documents that resemble target text, by importance resampling.
 
 Two bags of hashed words and word pairs are counted: one over documents labelled
-as good (the target), one over all labelled documents (the raw text; others could
-be copies, which labels seldom cover, and would make their words look rare in the
-target).  A document's
+as good (the target), one over all documents (the raw text).  Each distinct text
+counts once: labels seldom cover all copies of a text, whose words would look rare
+in the target.  A document's
 weight is the logarithm of how much likelier the target makes it.  Adding Gumbel
 noise to the weights and keeping the k largest draws k documents without
 replacement, in proportion to their weights.
@@ -33,10 +33,13 @@ LEAST_RATIO = 1.0
 LEAST_DEVIANCE = 20.0
 # Weights beyond this are as sure as can be.
 LARGEST_WEIGHT = 1000.0
-# Labelled documents that are counted; of more, a random part of about this size.
-# Their ids are broadcast, at 8 bytes each, so that texts need not be shuffled.
-LABELLED_DOCUMENTS = 200_000
-# One labelled document in five is not counted and serves to find the cut.
+# Labelled good documents that are counted as target; of more, a random part of about this size.
+# Their ids are broadcast, at 8 bytes each.
+TARGET_DOCUMENTS = 200_000
+# Bits that tell which texts may have copies, and how many of them Spark puts in one bitmap.
+COPY_BITS = 2**26
+BITMAP_BITS = 2**15
+# One labelled document in five is not counted as target and serves to find the cut.
 HELD_OUT = 5
 
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
@@ -85,19 +88,37 @@ def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.where((np.abs(ratio) >= LEAST_RATIO) & (deviance >= LEAST_DEVIANCE), ratio, 0).astype(np.float32)
 
 
+def distinct_texts(marked: DataFrame) -> DataFrame:
+    """One row for each distinct text of (is_target, text); it is target if any copy is.
+
+    Only texts that may have copies are shuffled.  A bitmap tells them, with a bit
+    for each of ``COPY_BITS`` remainders of digests; a text that shares its bit with
+    a copied one is shuffled too, and still counts once.
+    """
+    marked = marked.withColumn("digest", F.xxhash64("text"))
+    place = F.pmod("digest", F.lit(COPY_BITS))
+    part, bit = F.floor(place / BITMAP_BITS).alias("part"), place % BITMAP_BITS
+    copied = marked.groupBy("digest").count().filter("count > 1").groupBy(part).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    told = marked.withColumn("part", part).join(F.broadcast(saved(copied, "copied")), "part", "left").select("*", is_set.alias("may_be_copied"))
+    # Each task drops the copies it sees before texts are sent, so a large group of them burdens none.
+    once = told.filter("may_be_copied").groupBy("digest").agg(F.max("is_target").alias("is_target"), F.first("text").alias("text"))
+    return told.filter("not may_be_copied").select("is_target", "text").union(once.select("is_target", "text"))
+
+
 def fit(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
-    """Count both bags over labelled documents (doc_id, text) and return the weights of the buckets.
+    """Count both bags over all distinct texts of (doc_id, text) and return the weights of the buckets.
 
     ``labelled`` has ``doc_id`` and ``good``, one row for each id.  What comes to
     the Spark driver has the size of the buckets, whatever the corpus holds.
     """
-    counted = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) > 0)
-    documents = counted.count()
-    share = min(1.0, LABELLED_DOCUMENTS / max(1, documents))
-    counted = counted.filter(F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    marked = docs.join(F.broadcast(counted), "doc_id").select(F.col("good").alias("is_target"), "text")
+    counted = labelled.filter(F.col("good") & (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) > 0))
+    share = min(1.0, TARGET_DOCUMENTS / max(1, counted.count()))
+    counted = counted.filter(F.pmod(F.xxhash64(F.lit("target"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    marked = docs.join(F.broadcast(counted), "doc_id", "left").select(F.coalesce("good", F.lit(False)).alias("is_target"), "text")
     parts = (
-        marked.mapInArrow(_count, "part int, raw binary, target binary")
+        distinct_texts(marked).mapInArrow(_count, "part int, raw binary, target binary")
         .groupBy("part")
         .applyInPandas(_add, "part int, raw binary, target binary")
         .orderBy("part")
@@ -105,8 +126,7 @@ def fit(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     )
     if not parts:
         return np.zeros(BUCKETS, np.float32)
-    raw, target = (np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]).astype(float) for c in ("raw", "target"))
-    return log_ratios(raw, target)
+    return log_ratios(*(np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]).astype(float) for c in ("raw", "target")))
 
 
 def weight_of(ratios: np.ndarray) -> Callable[[Column], Column]:
