@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklab.llm.importance import distinct_texts
 from tracklab.llm.spans import find_spans, tagged
 from tracklab.llm.tables import documents_of
 from tracklab.sources.intermediate import saved
@@ -58,17 +59,18 @@ def revealing_terms(surroundings: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``surroundings`` has a row for each entity found: ``entity``, ``context`` and
     the ``terms`` in it.  ``texts`` are all texts of the corpus: a term's frequency
-    is the number of texts with it, an entity's the number of its surroundings.
+    is the number of distinct texts with it, an entity's the number of its distinct surroundings.
     """
     near = surroundings.select("entity", "context", F.explode(F.array_distinct(F.transform("terms", lambda x: x["value"]))).alias("term"))
     # Copies of one passage count once.
     together = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= LEAST_SUPPORT)
     together = saved(together, "seen-together")
     alone = surroundings.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    total = texts.select(F.xxhash64("text")).distinct().count()
+    texts = distinct_texts(texts.select(F.lit(False).alias("is_target"), "text"))
     # Words are counted in each task before they are sent.
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     frequent = words.groupBy("term").agg(F.count("*").alias("n_term")).join(together.select("term").distinct(), "term", "left_semi")
-    total = texts.count()
     about_entity = F.log2(F.lit(float(max(2, total))) / F.least(F.col("n_entity"), F.lit(max(1, total // 2))))
     # A term can't be in fewer texts than surroundings, except where one text has several.
     given = F.log2(F.col("both") * F.lit(float(total)) / (F.greatest("n_term", "both") * F.col("n_entity")))
