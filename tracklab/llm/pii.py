@@ -6,7 +6,7 @@ as a user name, appears with one entity and hardly anywhere else.  How much a
 term reveals is estimated from the whole corpus: the information that the term
 gives about the entity (their pointwise mutual information) as a share of all
 the information there is about the entity.  Terms above a threshold are marked
-too, and a document can then be sanitised by replacing the marked spans.
+too, wherever they are, and a document can then be sanitised by replacing the marked spans.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 KINDS = ("email", "ip", "card", "phone", "term")
 
-# Terms are words of four letters or more within this many characters of an entity.
-TERM = r"\p{L}[\p{L}\p{M}]{3,}+"
+# Terms are words of any length: names can be short.
+TERM = r"\p{L}[\p{L}\p{M}]*+"
+# The surroundings of an entity are this many characters on each side.
 REACH = 80
 # A term is marked if it gives this share of the information about an entity ...
 DISCLOSURE = 0.9
@@ -54,27 +55,62 @@ def entities(text: Column) -> dict[str, Column]:
     }
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks for all spans (sorted by start), so that their parts are no terms and positions stay."""
+    step = lambda so_far, x: F.struct(
+        F.greatest(so_far["at"], x["end"]).alias("at"),
+        F.concat(
+            so_far["out"],
+            F.substring(text, so_far["at"] + 1, F.greatest(x["start"] - so_far["at"], F.lit(0))),
+            F.repeat(F.lit(" "), F.greatest(x["end"] - F.greatest(so_far["at"], x["start"]), F.lit(0))),
+        ).alias("out"),
+    )
+    done = lambda so_far: F.concat(so_far["out"], F.substring(text, so_far["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, done)).otherwise(text)
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+
+
 def revealing_terms(surroundings: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (entity, term) in which the term discloses the entity.
+    """The terms that disclose an entity, each once.
 
-    ``surroundings`` has a row for each entity found: ``entity``, ``context`` and
-    the ``terms`` in it.  ``texts`` are all texts of the corpus: a term's frequency
-    is the number of distinct texts with it, an entity's the number of its distinct surroundings.
+    ``surroundings`` has a row for each entity found: the ``digest`` of its text,
+    ``entity``, ``context`` and the ``terms`` near it.  ``texts`` has the ``digest``
+    of each text of the corpus and ``rest``, the text without its entities.
+
+    A term discloses an entity if it does so near it, where distinct surroundings
+    are counted, or in the same text at any distance, where distinct texts are.
     """
-    near = surroundings.select("entity", "context", F.explode(F.array_distinct(F.transform("terms", lambda x: x["value"]))).alias("term"))
-    # Copies of one passage count once.
-    together = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= LEAST_SUPPORT)
-    together = saved(together, "seen-together")
-    alone = surroundings.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = texts.select(F.xxhash64("text")).distinct().count()
-    texts = distinct_texts(texts.select(F.lit(False).alias("is_target"), "text"))
+    total = texts.select("digest").distinct().count()
+    # Digests keep texts apart that differ in their entities only.
+    once = distinct_texts(texts.select(F.lit(False).alias("is_target"), F.concat_ws("\n", "rest", "digest").alias("text")))
     # Words are counted in each task before they are sent.
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    frequent = words.groupBy("term").agg(F.count("*").alias("n_term")).join(together.select("term").distinct(), "term", "left_semi")
-    about_entity = F.log2(F.lit(float(max(2, total))) / F.least(F.col("n_entity"), F.lit(max(1, total // 2))))
+    counts = once.select(F.explode(_words(F.lower("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    counts = saved(counts, "term-counts")
+    n_entity = F.least(F.col("n_entity"), F.lit(max(1, total // 2)))
+    about_entity = F.log2(F.lit(float(max(2, total))) / n_entity)
     # A term can't be in fewer texts than surroundings, except where one text has several.
     given = F.log2(F.col("both") * F.lit(float(total)) / (F.greatest("n_term", "both") * F.col("n_entity")))
-    return together.join(alone, "entity").join(frequent, "term").filter(given >= DISCLOSURE * about_entity).select("entity", "term")
+    discloses = given >= DISCLOSURE * about_entity
+
+    # Copies of one passage count once.
+    near = surroundings.select("entity", "context", F.explode("terms").alias("term")).distinct()
+    near = near.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= LEAST_SUPPORT)
+    alone = surroundings.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    near = near.join(alone, "entity").join(counts, "term").filter(discloses).select("term")
+
+    holders = surroundings.groupBy("digest", "entity").agg(F.min("context").alias("context"))
+    alone = holders.groupBy("entity").agg(F.count("*").alias("n_entity"), F.count_distinct("context").alias("support"))
+    holders = saved(holders.join(alone.filter(F.col("support") >= LEAST_SUPPORT).drop("support"), "entity"), "holders")
+    held = texts.join(holders.select("digest").distinct(), "digest", "left_semi").select("digest", F.explode(_words(F.lower("rest"))).alias("term"))
+    held = held.distinct().join(counts.filter(F.col("n_term") >= LEAST_SUPPORT), "term")
+    # More frequent terms can't disclose the entity, even if they are in all of its texts.
+    most = 1.001 * max(2, total) * F.pow(n_entity / F.lit(float(max(2, total))), F.lit(DISCLOSURE))
+    far = holders.join(held, "digest").filter(F.col("n_term") <= most).groupBy("entity", "term", "n_entity", "n_term")
+    far = far.agg(F.count("*").alias("both"), F.count_distinct("context").alias("support"))
+    return near.union(far.filter((F.col("support") >= LEAST_SUPPORT) & discloses).select("term")).distinct()
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,35 +126,33 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = documents_of(docs, id_col, text_col)
     found = docs.select("doc_id", "text", F.struct(*[x.alias(k) for k, x in entities(F.col("text")).items()]).alias("found"))
     spans = tagged({k: F.col(f"found.{k}") for k in KINDS[:4]})
+    found = found.select("*", spans.alias("entities")).select("*", _blanked(F.col("text"), F.col("entities")).alias("rest"))
     first = lambda x: F.greatest(x["start"] - REACH, F.lit(0))
     around = F.transform(
         F.flatten(F.array(*[F.col(f"found.{k}") for k in KINDS[:4]])),
         lambda x: F.struct(
             x["value"].alias("entity"),
-            first(x).alias("at"),
-            # The entity itself becomes blanks, so that its parts are no terms and positions stay.
-            F.concat(
-                F.substring(F.col("text"), first(x) + 1, x["start"] - first(x)),
-                F.repeat(F.lit(" "), x["end"] - x["start"]),
-                F.substring(F.col("text"), x["end"] + 1, F.lit(REACH)),
-            ).alias("context"),
+            F.xxhash64(F.substring(F.col("text"), first(x) + 1, x["start"] - first(x)), F.substring(F.col("text"), x["end"] + 1, F.lit(REACH))).alias("context"),
+            F.substring(F.col("rest"), first(x) + 1, x["end"] + REACH - first(x)).alias("near"),
         ),
     )
     # From here on rows are known by a number that is written with them.
-    found = saved(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", spans.alias("entities"), around.alias("around")), "entities")
+    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("digest"), "rest", "entities", around.alias("around"))
+    found = saved(found, "entities")
     surroundings = saved(
-        found.select("row", F.explode("around").alias("x"))
-        .select("row", F.lower("x.entity").alias("entity"), "x.at", F.xxhash64("x.context").alias("context"), find_spans(F.lower("x.context"), TERM).alias("terms")),
+        found.select("digest", F.explode("around").alias("x"))
+        .select("digest", F.lower("x.entity").alias("entity"), "x.context", _words(F.lower("x.near")).alias("terms")),
         "surroundings",
     )
-    revealing = revealing_terms(surroundings, docs)
-    marked = (
-        surroundings.select("row", "entity", "at", F.explode("terms").alias("x"))
-        .select("row", "entity", F.col("x.value").alias("term"), (F.col("at") + F.col("x.start")).alias("start"), (F.col("at") + F.col("x.end")).alias("end"))
-        .join(revealing, ["entity", "term"], "left_semi")
+    revealing = saved(revealing_terms(surroundings, found.select("digest", "rest")), "revealing")
+    named = (
+        found.select("row", F.explode(_words(F.col("rest"))).alias("word"))
+        .join(revealing, F.lower("word") == F.col("term"), "left_semi")
         .groupBy("row")
-        .agg(F.array_sort(F.collect_set(F.struct("start", F.lit(4).alias("rank"), "end", F.lit("term").alias("kind")))).alias("terms"))
+        .agg(F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.array_join(F.collect_set("word"), "|"), F.lit(r")(?![\p{L}\p{M}])")).alias("pattern"))
     )
+    term = lambda x: F.struct(x["start"].alias("start"), F.lit(4).alias("rank"), x["end"].alias("end"), F.lit("term").alias("kind"))
+    marked = found.select("row", "rest").join(saved(named, "named"), "row").select("row", F.transform(find_spans(F.col("rest"), F.col("pattern")), term).alias("terms"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     return found.join(marked, "row", "left").select("doc_id", "entities", F.coalesce("terms", none).alias("terms"))
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def find_spans(text: Column, pattern: str, if_contains: tuple[str, ...] = ()) -> Column:
+def find_spans(text: Column, pattern: str | Column, if_contains: tuple[str, ...] = ()) -> Column:
     """All leftmost, non-overlapping matches: start, end (exclusive) and value, in code points.
 
-    ``pattern`` is a Java regular expression that never matches an empty text.
+    ``pattern`` is a Java regular expression, or a column of them, that never matches an empty text.
     Texts without any of ``if_contains`` are not searched.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
