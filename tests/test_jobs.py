@@ -89,3 +89,16 @@ def test_command_line_runs_a_report(tmp_path):
     )
     assert result.returncode == 0, result.stderr[-2000:]
     assert "popularity_bucket" in result.stdout and "80-100" in result.stdout
+
+
+def test_fields_are_found_by_the_names_in_each_header(spark):
+    """Two invented files with the same row, one with its columns in reverse order."""
+    from tracklab.operators.lines import named_track_rows
+    from tracklab.schema import TRACK_COLUMNS
+
+    names = ["", *TRACK_COLUMNS[1:]]
+    values = ["7", "id1", "artist", "album", "name", "50", "1000", "True", *[str(i) for i in range(8, 20)], "genre"]
+    data = [(1, "a", 1, names), (2, "a", 2, values), (3, "b", 1, names[::-1]), (4, "b", 2, values[::-1])]
+    lines = spark.createDataFrame([(i, f, n, ",".join(x)) for i, f, n, x in data], "line_id long, file_name string, line_no int, line string")
+    first, second = named_track_rows(lines, lines).select(*TRACK_COLUMNS).collect()
+    assert first == second and (first.row_id, first.track_id, first.popularity, first.track_genre) == (7, "id1", 50, "genre")

@@ -241,19 +241,22 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
     return values.select(*keep, *[name for _, name, _ in specs], bad.alias("_bad"))
 
 
-def positional_track_rows(consistent: DataFrame) -> DataFrame:
-    """Typed track columns from consistent data lines, by comma position.
+def named_track_rows(consistent: DataFrame, lines: DataFrame) -> DataFrame:
+    """Typed track columns from consistent data lines, by the names in each file's header.
 
-    Position ``i`` holds the ``i``-th catalogue column.  Text stays as
-    written; numbers read in decimal or scientific notation, anything else
+    ``lines`` are the raw lines with the headers, which may name the columns in
+    any order; the column without a name is ``row_id``.  Text stays as written; numbers read in decimal or scientific notation, anything else
     NULL; ``explicit`` reads True or False in any case.
     """
-    split = consistent.filter(F.col("line_no") > 1).select(
-        "line_id", "file_name", "line_no", comma_pieces("line").alias("_p")
+    headers = lines.filter(F.col("line_no") == 1).groupBy("file_name").agg(F.min_by("line", "line_id").alias("_header"))
+    names = headers.select("file_name", header_names("_header").alias("_names"))
+    split = consistent.filter(F.col("line_no") > 1).join(names, "file_name").select(
+        "line_id", "file_name", "line_no", comma_pieces("line").alias("_p"), "_names"
     )
+    place = lambda name: F.array_position("_names", "" if name == "row_id" else name).cast("int") - 1
     data = split.select(
         "line_id", "file_name", "line_no",
-        *[F.get(F.col("_p"), i).alias(f"_t{i}") for i in range(len(TRACK_SCHEMA.fields))],
+        *[F.get(F.col("_p"), place(f.name)).alias(f"_t{i}") for i, f in enumerate(TRACK_SCHEMA.fields)],
     )
     cols = []
     for i, f in enumerate(TRACK_SCHEMA.fields):

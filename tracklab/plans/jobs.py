@@ -203,10 +203,10 @@ def profile_and_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
         out.parquet("preview_before_after", lines.preview_before_after(raw), max_files=1)
 
     out.run_chains(consistent, preview)
-    # Fields are named by header position, so files whose header fails the
+    # Fields are named by their file's header, so files whose header fails the
     # check never feed the named-column outputs.
     checked = got["consistent"].join(lines.valid_files(raw), "file_name", "left_semi")
-    rows = out.parquet("line_rows", lines.positional_track_rows(checked), record=False)
+    rows = out.parquet("line_rows", lines.named_track_rows(checked, raw), record=False)
     checkpoint_dir(spark)
 
     def gate() -> None:
