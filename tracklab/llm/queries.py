@@ -20,8 +20,10 @@ from tracklab.llm.line_dedup import LineIndex
 from tracklab.llm.mixing import mix_sources
 from tracklab.llm.pii import KINDS, find_personal_data
 from tracklab.llm.secret_scan import RULES, find_secrets
+from tracklab.llm.sequence_packing import pack_sequences
 from tracklab.llm.spans import written
 from tracklab.llm.tables import read_table
+from tracklab.llm.token_alignment import align_tokens
 from tracklab.llm.token_counts import count_pieces
 from tracklab.llm.token_files import read_documents, write_token_files
 from tracklab.sources.intermediate import new_folder
@@ -32,6 +34,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def pieces_file() -> str:
+    """The SentencePiece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _count(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
@@ -108,3 +115,17 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(read_table(spark, data_dir, "documents"), new_folder(spark, "blob-ledger"))
     spans = written(F.col("findings"))
     return found.select("doc_id", *[_count(F.col("findings"), r.name) for r in RULES], F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in each document."""
+    return align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), pieces_file())
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    pieces = pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_file(), size=1024, end_id=0)
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 from tokenizers import Tokenizer
 
-from tracklab.llm.hashing import hash_words, text_chunks
+from tracklab.llm.hashing import CHUNK_BYTES, hash_words, text_chunks
 from tracklab.llm.packing import pack, unpack
 from tracklab.llm.tables import documents_of
 
@@ -43,7 +43,7 @@ BROADCAST_PARTS = 500_000
 REMEMBERED = 1_000_000
 
 PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
-NOT_BY_PIECE = re.compile(r"\A | (?:\s|\Z)")
+NOT_BY_PIECE = re.compile(r" (?:\s|\Z)")
 # ASCII white space, and the first bytes of all other white space in UTF-8.
 MAYBE_SPACE = np.zeros(256, bool)
 MAYBE_SPACE[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -53,6 +53,20 @@ ALPHANUMERIC[list((string.ascii_letters + string.digits).encode())] = True
 PUNCTUATION[list(string.punctuation.replace("'", "").encode())] = True
 
 
+def long_text_parts(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut a text of many megabytes before words, where no token crosses."""
+    start = 0
+    while len(data) - start > 2 * CHUNK_BYTES:
+        near = data[start + CHUNK_BYTES : start + 2 * CHUNK_BYTES]
+        cuts = np.flatnonzero((near[:-1] == 32) & ALPHANUMERIC[near[1:]])
+        if not len(cuts):
+            break
+        stop = start + CHUNK_BYTES + int(cuts[0])
+        yield data[start:stop]
+        start = stop
+    yield data[start:]
+
+
 class Encoder:
     """Encodes texts as the tokenizers library does, and remembers what it has encoded.
 
@@ -61,9 +75,10 @@ class Encoder:
     no token crosses a cut.  So each piece is encoded once and looked up
     afterwards by a 64-bit hash.  Texts where white space follows a space, or that hold a special token, are cut elsewhere;
     they are encoded whole, and so is every text for tokenizers of other kinds.
+    With ``special_as_text`` the string of a special token is text like any other.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special_as_text: bool = False) -> None:
         # Spark runs a task on every core; threads of the library would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
@@ -75,7 +90,8 @@ class Encoder:
             and before.get("use_regex", True)
             and not before.get("add_prefix_space")
         )
-        self.special = [x["content"].encode() for x in kind["added_tokens"]]
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [x["content"].encode() for x in kind["added_tokens"]]
         self._forget()
 
     def _forget(self) -> None:
@@ -110,7 +126,6 @@ class Encoder:
         after = np.append(data[1:], np.uint8(32))
         after[bounds[1:][bounds[1:] > 0] - 1] = 32
         doubtful = (data == 32) & MAYBE_SPACE[after]
-        doubtful[bounds[:-1][bounds[:-1] < len(data)]] |= data[bounds[:-1][bounds[:-1] < len(data)]] == 32
         found = set(np.searchsorted(bounds, np.flatnonzero(doubtful), "right") - 1)
         raw = data.tobytes()
         for token in self.special:
@@ -125,6 +140,11 @@ class Encoder:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         """The ids of each text; the texts are given as in ``text_chunks``."""
+        if len(bounds) == 2 and len(data) > 2 * CHUNK_BYTES and self.by_piece:
+            return [np.concatenate([self._encode_texts(x, np.array([0, len(x)]))[0] for x in long_text_parts(data)])]
+        return self._encode_texts(data, bounds)
+
+    def _encode_texts(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         whole = self._whole(data, bounds)
         if len(self.hashes) > REMEMBERED:
             self._forget()
