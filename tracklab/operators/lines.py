@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tracklab.functions.numbers import INTEGER_PATTERN, parse_number
 from tracklab.functions.text import comma_pieces, normalize_line, trim_chars
 from tracklab.schema import EXPECTED_HEADER, TRACK_SCHEMA
+from tracklab.sources.intermediate import saved
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
 
@@ -112,24 +113,78 @@ def line_quality_rejects(normalized: DataFrame) -> DataFrame:
     return flagged.select("line_id", "reason", detail.alias("detail"))
 
 
+# Columns that the gate reads, and its rules in their order.
+GATED_COLUMNS = ["track_id", "artists", "track_name", "popularity", "duration_ms"]
+GATE_RULES = ["field_count", "empty_key", "duration", "popularity"]
+
+
+def gate_by_header(normalized: DataFrame) -> DataFrame:
+    """Every line of files whose header has the gated columns, with the first rule that a data line fails.
+
+    Columns are found by the names in each file's normalised header, so their
+    order doesn't matter.  Headers stay in the result, with line number 1 and no
+    reason.  ``detail`` is the field count or the duration that a line failed for.
+    """
+    names = F.transform(comma_pieces("line"), lambda x: F.translate(x, '"', ""))
+    headers = normalized.filter("line_no = 1").select("file_name", names.alias("names"))
+    places = headers.select("file_name", F.size("names").alias("_expected"), *[place_of(c).alias(f"_at_{c}") for c in GATED_COLUMNS])
+    places = saved(places.dropna(), "header-places")
+    split = normalized.join(places, "file_name").withColumn("_p", comma_pieces("line"))
+    fields = split.select(
+        "file_name", "line_no", "line", "_expected", F.size("_p").alias("_n"), *[F.get("_p", F.col(f"_at_{c}")).alias(f"_{c}") for c in GATED_COLUMNS]
+    )
+    numbers = fields.select("*", parse_number("_duration_ms").alias("_length"), parse_number("_popularity").alias("_score"))
+    reason = (
+        F.when(F.col("line_no") == 1, None)
+        .when(F.col("_n") != F.col("_expected"), "field_count")
+        .when((F.col("_track_id") == "") | (F.col("_artists") == "") | (F.col("_track_name") == ""), "empty_key")
+        .when(F.col("_length").isNull() | (F.col("_length") <= 0), "duration")
+        .when(F.col("_score").isNull() | (F.col("_score") == 0), "popularity")
+    )
+    detail = F.when(F.col("reason") == "field_count", F.col("_n").cast("string")).when(F.col("reason") == "duration", F.col("_duration_ms"))
+    return numbers.withColumn("reason", reason).select("file_name", "line_no", "line", "reason", detail.alias("detail"))
+
+
+def gate_totals(gated: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines passed and removed, by rule, for each of ``files``; NULL for files that were refused."""
+    data = F.col("line_no") > 1
+    counts = gated.groupBy("file_name").agg(
+        F.count_if(data & F.col("reason").isNull()).alias("passed"),
+        F.count("reason").alias("removed"),
+        *[F.count_if(F.col("reason") == rule).alias(f"removed_{rule}") for rule in GATE_RULES],
+    )
+    columns = [c for c in counts.columns if c != "file_name"]
+    return files.join(counts, "file_name", "left").select("file_name", F.col("passed").isNotNull().alias("header_ok"), *columns)
+
+
 def header_names(line: Column | str = "line") -> Column:
-    """Names of a header line: pieces without double quotes, spaces trimmed."""
-    return F.transform(comma_pieces(line), lambda p: trim_chars(F.translate(p, '"', ""), " "))
+    """Names of a header line: pieces without double quotes, spaces trimmed.
+
+    A carriage return at the end of the line belongs to its line break.
+    """
+    text = F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
+    return F.transform(comma_pieces(text), lambda p: trim_chars(F.translate(p, '"', ""), " "))
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The names in each file's first line, whichever delivery of the file it comes from."""
+    headers = lines.filter(F.col("line_no") == 1).groupBy("file_name").agg(F.min("line").alias("line"))
+    return headers.select("file_name", header_names("line").alias("names"))
+
+
+def place_of(name: str, names: str = "names") -> Column:
+    """Where a column stands in a header, from 0; of a repeated name the last counts; NULL if absent."""
+    from_end = F.array_position(F.reverse(names), name)
+    return F.when(from_end > 0, F.size(names) - from_end).cast("int")
 
 
 def header_validation(lines: DataFrame, expected: list[str] | None = None) -> DataFrame:
     """Per file: field count of its header, expected names missing, and a verdict."""
     expected = expected or EXPECTED_HEADER
-    headers = (
-        lines.filter(F.col("line_no") == 1)
-        .groupBy("file_name")
-        .agg(F.min_by("line", "line_id").alias("line"))
-    )
-    names = header_names("line")
-    missing = F.size(F.array_except(F.array(*[F.lit(x) for x in expected]), names))
-    return headers.select(
+    missing = F.size(F.array_except(F.array(*[F.lit(x) for x in expected]), "names"))
+    return file_headers(lines).select(
         "file_name",
-        F.size(names).cast("int").alias("n_fields"),
+        F.size("names").cast("int").alias("n_fields"),
         missing.cast("int").alias("n_missing"),
         (missing == 0).alias("ok"),
     )
@@ -180,6 +235,8 @@ _CSV_OPTIONS = {
 }
 
 
+_LINE_END = "\u0001"
+
 # A quoted field with spaces outside its quotes.
 _PADDED_QUOTES = r'(^|,) *("(?:[^"]++|"")*+") *(?=,|$)'
 
@@ -196,15 +253,53 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
     The work runs in three projections (split, type, check) so each field's
     parse is written once and the generated code stays small.
     """
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), _PADDED_QUOTES, "$1$2")
+    text = _csv_text("line")
     keep = [c for c in lines.columns if c != "line"]
-    specs = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(TRACK_SCHEMA.fields)]
     fields = lines.select(*keep, F.from_csv(text, _TEXT_CSV_SCHEMA, _CSV_OPTIONS).alias("_p"), (text == "").alias("_empty"))
     texts = fields.select(
         *keep,
         (F.col("_p._corrupt").isNotNull() | F.col("_empty")).alias("_wrong_count"),
-        *[F.nullif(trim_chars(F.col(f"_p.c{i}")), F.lit("")).alias(f"_t{i}") for i, _, _ in specs],
+        *[F.nullif(trim_chars(F.col(f"_p.c{i}")), F.lit("")).alias(f"_t{i}") for i in range(len(TRACK_SCHEMA.fields))],
+    )
+    return _typed_fields(texts, keep)
+
+
+def parse_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """As :func:`parse_track_lines`, with each file's columns found by the names in its header.
+
+    ``headers`` has ``file_name`` and ``names`` (see :func:`file_headers`); lines
+    of other files are dropped.  The column without a name is ``row_id``,
+    unknown names are passed over, and of a repeated name the last counts.  A
+    line has the wrong field count when it differs from its file's header.
+    Save the result before filtering it by ``_bad``: otherwise Spark copies the
+    parsing of all fields into the filter.
+    """
+    keep = [c for c in lines.columns if c != "line"]
+    # A mark behind each line tells how many fields come before it, as empty and missing ones both read as NULL.
+    width = (headers.agg(F.max(F.size("names"))).first()[0] or 0) + 1
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    places = [place_of("" if f.name == "row_id" else f.name).alias(f"_at{i}") for i, f in enumerate(TRACK_SCHEMA.fields)]
+    known = headers.select("file_name", F.size("names").alias("_expected"), *places)
+    fields = lines.join(known, "file_name").select(
+        *keep, "_expected", *[f"_at{i}" for i in range(len(places))],
+        F.from_csv(F.concat(_csv_text("line"), F.lit("," + _LINE_END)), schema, _CSV_OPTIONS).alias("_p"),
     )
+    split = fields.withColumn("_p", F.array(*[F.col(f"_p.c{i}") for i in range(width)]))
+    texts = split.select(
+        *keep,
+        (F.array_position("_p", _LINE_END) - 1 != F.col("_expected")).alias("_wrong_count"),
+        *[F.nullif(trim_chars(F.get("_p", F.col(f"_at{i}"))), F.lit("")).alias(f"_t{i}") for i in range(len(places))],
+    )
+    return _typed_fields(texts, keep)
+
+
+def _csv_text(line: str) -> Column:
+    return F.regexp_replace(F.regexp_replace(F.col(line), "\r$", ""), _PADDED_QUOTES, "$1$2")
+
+
+def _typed_fields(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """Read the texts ``_t0``, ``_t1``, ... as the track columns, and say in ``_bad`` what is wrong with a line."""
+    specs = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(TRACK_SCHEMA.fields)]
     # Numbers first as doubles (decimal or scientific); integers also exactly
     # when written with digits only.
     numbers = texts.select(
@@ -248,12 +343,10 @@ def named_track_rows(consistent: DataFrame, lines: DataFrame) -> DataFrame:
     any order; the column without a name is ``row_id``.  Text stays as written; numbers read in decimal or scientific notation, anything else
     NULL; ``explicit`` reads True or False in any case.
     """
-    headers = lines.filter(F.col("line_no") == 1).groupBy("file_name").agg(F.min_by("line", "line_id").alias("_header"))
-    names = headers.select("file_name", header_names("_header").alias("_names"))
-    split = consistent.filter(F.col("line_no") > 1).join(names, "file_name").select(
-        "line_id", "file_name", "line_no", comma_pieces("line").alias("_p"), "_names"
+    split = consistent.filter(F.col("line_no") > 1).join(file_headers(lines), "file_name").select(
+        "line_id", "file_name", "line_no", comma_pieces("line").alias("_p"), "names"
     )
-    place = lambda name: F.array_position("_names", "" if name == "row_id" else name).cast("int") - 1
+    place = lambda name: place_of("" if name == "row_id" else name)
     data = split.select(
         "line_id", "file_name", "line_no",
         *[F.get(F.col("_p"), place(f.name)).alias(f"_t{i}") for i, f in enumerate(TRACK_SCHEMA.fields)],

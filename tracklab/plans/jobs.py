@@ -10,104 +10,19 @@ Row counts are observed during each write.
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracklab.operators import cleaning, graph, lines, profiling, quality, segments, stats
+from tracklab.plans.outputs import COUNTS_SCHEMA, Outputs
 from tracklab.schema import FEATURES, NUMERIC_COLUMNS
-from tracklab.session import checkpoint_dir, output_root
+from tracklab.session import checkpoint_dir
+from tracklab.sources.intermediate import saved
 from tracklab.sources.tables import read_energy_lookup, read_track_lines, read_track_rows
-from tracklab.sources.writers import (
-    read_tsv_table,
-    write_csv_table,
-    write_parquet_table,
-    write_partitioned_parquet,
-    write_tsv_table,
-)
-
-COUNTS_SCHEMA = T.StructType([T.StructField("output", T.StringType()), T.StructField("rows", T.LongType())])
-
-
-class _Outputs:
-    """Writes outputs of one job under one folder and records their row counts.
-
-    Counts are observed while the write runs (``DataFrame.observe``), so no
-    second pass over an output is needed to count it.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self.root = f"{output_root(spark)}/{job}"
-        self.counts: list[tuple[str, int]] = []
-        self._lock = threading.Lock()
-
-    def run_chains(self, *chains: Callable[[], object]) -> None:
-        """Run independent chains of outputs at the same time.
-
-        Each chain writes its outputs in order; chains share nothing but the
-        source tables, so Spark schedules their jobs side by side and the
-        cluster stays busy while one chain waits on a straggler.  Counts are
-        listed in a fixed order afterwards.
-        """
-        with ThreadPoolExecutor(max_workers=min(len(chains), 8)) as pool:
-            for future in [pool.submit(chain) for chain in chains]:
-                future.result()
-
-    def path(self, name: str) -> str:
-        """Folder of one output."""
-        return f"{self.root}/{name}"
-
-    def _observed(self, df: DataFrame) -> tuple[DataFrame, Observation]:
-        obs = Observation()
-        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-    def _record(self, name: str, obs: Observation, record: bool) -> None:
-        if record:
-            rows = int(obs.get["rows"])
-            with self._lock:
-                self.counts.append((name, rows))
-
-    def parquet(self, name: str, df: DataFrame, max_files: int | None = None, record: bool = True) -> DataFrame:
-        """Write Parquet, record its rows (unless ``record`` is false) and return the written table."""
-        observed, obs = self._observed(df)
-        write_parquet_table(observed, self.path(name), max_files=max_files)
-        self._record(name, obs, record)
-        return self.spark.read.parquet(self.path(name))
-
-    def partitioned(self, name: str, df: DataFrame, col: str) -> DataFrame:
-        """Write Parquet with one folder per value of ``col``."""
-        observed, obs = self._observed(df)
-        write_partitioned_parquet(observed, self.path(name), col)
-        self._record(name, obs, True)
-        return self.spark.read.parquet(self.path(name))
-
-    def tsv(self, name: str, df: DataFrame, header: bool = False) -> DataFrame:
-        """Write tab-separated text and return it read back with the same schema."""
-        observed, obs = self._observed(df)
-        write_tsv_table(observed, self.path(name), header=header)
-        self._record(name, obs, True)
-        schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-        return read_tsv_table(self.spark, self.path(name), schema, header=header)
-
-    def csv(self, name: str, df: DataFrame) -> None:
-        """Write comma-separated text with a header."""
-        observed, obs = self._observed(df)
-        write_csv_table(observed, self.path(name), header=True)
-        self._record(name, obs, True)
-
-    def result(self) -> DataFrame:
-        """One row per recorded output: its name and row count."""
-        return self.spark.createDataFrame(sorted(self.counts), COUNTS_SCHEMA)
-
 
 def feature_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned tracks to KPIs, artist statistics, correlations, regressions and scatter data."""
-    out = _Outputs(spark, "feature_report")
+    out = Outputs(spark, "feature_report")
     cleaned = cleaning.clean_tracks(read_track_rows(spark, data_dir))
 
     def kpis() -> None:
@@ -147,7 +62,7 @@ def feature_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges, degree threshold, cluster sizes, genre rankings, ego network and outcomes."""
-    out = _Outputs(spark, "artist_graph")
+    out = Outputs(spark, "artist_graph")
     rows = read_track_rows(spark, data_dir)
     got: dict[str, DataFrame] = {}
 
@@ -188,7 +103,7 @@ def _line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_and_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise raw lines, keep consistent ones, then profile, gate and summarise them."""
-    out = _Outputs(spark, "profile_and_gate")
+    out = Outputs(spark, "profile_and_gate")
     raw = _line_rows(spark, data_dir)
     got: dict[str, DataFrame] = {}
 
@@ -235,7 +150,7 @@ def frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Fields are compared as the text between commas at fixed positions:
     6 popularity, 9 danceability, 10 energy, 19 tempo, 21 genre.
     """
-    out = _Outputs(spark, "frequency")
+    out = Outputs(spark, "frequency")
     data = lines.once_per_line(lines.unquoted_lines(read_track_lines(spark, data_dir)).filter(F.col("line_no") > 1))
     fields = lines.positional_fields(data, [6, 9, 10, 19, 21]).select(
         F.col("field_6").alias("popularity"),
@@ -255,10 +170,10 @@ def frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notebook_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overview of unquoted lines read as CSV: describe, top danceability values, top genres."""
-    out = _Outputs(spark, "notebook_overview")
+    out = Outputs(spark, "notebook_overview")
     raw = read_track_lines(spark, data_dir)
-    unquoted = lines.unquoted_lines(raw).join(lines.valid_files(raw), "file_name", "left_semi")
-    parsed = lines.parse_track_lines(unquoted.filter(F.col("line_no") > 1)).drop("row_id")
+    headers = saved(lines.file_headers(raw).join(lines.valid_files(raw), "file_name", "left_semi"), "headers")
+    parsed = lines.parse_by_header(lines.unquoted_lines(raw).filter(F.col("line_no") > 1), headers).drop("row_id")
     out.run_chains(
         lambda: out.csv("describe_tracks", profiling.describe_columns(parsed, NUMERIC_COLUMNS)),
         lambda: out.csv("top_danceability", profiling.top_k(parsed, "danceability", 50)),
