@@ -125,3 +125,31 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, folder):
     for fn in (reports.artist_stats, reports.artist_summary, graph_reports.artist_degrees, reports.genre_profile):
         plan = plan_of(fn(spark, folder))
         assert "partial_count" in plan or "partial_avg" in plan, fn.__name__
+
+
+def test_one_artist_is_read_without_the_rest(spark, tmp_path):
+    from tracklab.sources.writers import write_parquet_table
+
+    path = str(tmp_path / "edges")
+    edges = spark.range(40_000).selectExpr("concat('artist ', id % 400) as artist", "cast(id as string) as track_id")
+    # One artist has a third of all rows.
+    hot = spark.range(20_000).selectExpr("'artist 7' as artist", "concat('h', id) as track_id")
+    write_parquet_table(edges.union(hot), path, max_files=12, cluster_by=["artist", "track_id"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = spark.read.parquet(path).filter("artist = 'artist 33'")
+        plan = found._jdf.queryExecution().executedPlan()
+        assert len(found._jdf.collectToPython()) > 0
+        assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() < 60_000 / 5
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [r["count"] for r in spark.read.parquet(path).groupBy("_metadata.file_path").count().collect()]
+    assert max(sizes) < 60_000 / 6
+
+
+def test_sketches_of_small_artists_are_small(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(30).selectExpr("id % 10 as artist", "cast(id as string) as track_id")
+    size = rows.groupBy("artist").agg(F.length(F.hll_sketch_agg("track_id", 13)).alias("bytes")).agg(F.max("bytes")).first()[0]
+    assert size < 100

@@ -8,7 +8,7 @@ which broadcasts a side only after measuring it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklab.functions.numbers import parse_number
@@ -156,11 +156,12 @@ def cluster_feature_profile(kept_edges: DataFrame, deduped: DataFrame) -> DataFr
     )
 
 
-def approx_artist_degrees(rows: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct tracks per artist with a HyperLogLog++ sketch.
+def approx_artist_degrees(rows: DataFrame, log2_buckets: int = 13) -> DataFrame:
+    """Estimated distinct tracks per artist, mostly within 1.2 %, by one sketch for each.
 
     Skips the distinct shuffle of the exact degree: each partition folds its
-    rows into one sketch per artist before the shuffle.
+    rows into one sketch per artist before the shuffle.  A sketch lists its
+    tracks while they are few, so it is small and nearly exact for most artists.
     """
     usable = rows.filter(
         F.col("track_id").isNotNull() & (F.col("track_id") != "") & F.col("artists").isNotNull()
@@ -168,10 +169,27 @@ def approx_artist_degrees(rows: DataFrame, relative_sd: float = 0.01) -> DataFra
     return (
         credited_artists(usable, keep=["track_id"])
         .groupBy("artist")
-        .agg(F.approx_count_distinct("track_id", relative_sd).cast("bigint").alias("degree_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("track_id", log2_buckets)).alias("degree_estimate"))
     )
 
 
+def artist_tracks(edge_list: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Every artist's tracks with their title and popularity."""
+    return edge_list.join(deduped.select("track_id", "track_name", "popularity"), "track_id").select(
+        "artist", "track_id", "track_name", "popularity"
+    )
+
+
+def most_popular_tracks(tracks: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most popular tracks of every artist; ties go to the smaller track id.
+
+    Spark keeps ``k`` rows of an artist in each partition before it shuffles them.
+    """
+    order = Window.partitionBy("artist").orderBy(F.desc_nulls_last("popularity"), "track_id")
+    ranked = tracks.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("artist", "rank", "track_id", "track_name", "popularity")
+
+
 def connected_components(edge_list: DataFrame) -> DataFrame:
     """Label every artist with the least artist name of its component.
 

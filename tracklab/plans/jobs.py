@@ -67,7 +67,7 @@ def artist_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     got: dict[str, DataFrame] = {}
 
     def retained_edges() -> None:
-        edge_list = out.parquet("edges", graph.edges(rows))
+        edge_list = out.parquet("edges", graph.edges(rows), cluster_by=["artist", "track_id"])
         degrees = out.parquet("artist_degrees", graph.artist_degrees(edge_list))
         retained = degrees.filter(F.col("degree") >= graph.DEGREE_THRESHOLD).select("artist")
         got["kept"] = out.tsv("thresholded_edges", edge_list.join(retained, "artist", "left_semi"))
@@ -97,6 +97,19 @@ def artist_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.result()
 
 
+def artist_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist's ten most popular tracks.
+
+    Also writes all tracks of all artists, sorted by artist across the files, so that
+    one artist can be looked up without reading the rest.
+    """
+    out = Outputs(spark, "artist_pages")
+    rows = read_track_rows(spark, data_dir)
+    deduped = cleaning.dedup_tracks(cleaning.clean_tracks(rows).select("track_id", "row_id", "track_name", "popularity"))
+    tracks = out.parquet("artist_tracks", graph.artist_tracks(graph.edges(rows), deduped), cluster_by=["artist", "track_id"])
+    return out.parquet("most_popular_tracks", graph.most_popular_tracks(tracks))
+
+
 def _line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.once_per_line(read_track_lines(spark, data_dir))
 
@@ -192,6 +205,18 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# The ten most popular tracks of every artist.
+ARTIST_PAGES_JOB_SQL = """WITH clean AS (
+  SELECT row_id, track_id, trim(track_name, ' ') AS track_name, popularity FROM track_rows
+  WHERE track_id IS NOT NULL AND track_name IS NOT NULL AND artists IS NOT NULL AND trim(artists, ' ') <> ''),
+tracks AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY row_id) AS rn FROM clean) WHERE rn = 1),
+e AS (SELECT DISTINCT track_id, trim(unnest(string_split(artists, ';')), ' \t') AS artist FROM track_rows WHERE track_id <> '' AND artists IS NOT NULL),
+r AS (SELECT artist, track_id, track_name, popularity,
+        CAST(row_number() OVER (PARTITION BY artist ORDER BY popularity DESC NULLS LAST, track_id) AS INTEGER) AS rank
+      FROM e JOIN tracks USING (track_id) WHERE artist <> '')
+SELECT artist, rank, track_id, track_name, popularity FROM r WHERE rank <= 10"""
+
+
 def _count_sql(parts: dict[str, str]) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS output, CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in parts.items()

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tracklab.session import output_root
 from tracklab.sources.writers import (
+    arranged,
     read_tsv_table,
     write_csv_table,
     write_parquet_table,
@@ -61,10 +62,14 @@ class Outputs:
             with self._lock:
                 self.counts.append((name, rows))
 
-    def parquet(self, name: str, df: DataFrame, max_files: int | None = None, record: bool = True, repartition_by: list[str] | None = None) -> DataFrame:
-        """Write Parquet, record its rows (unless ``record`` is false) and return the written table."""
-        observed, obs = self._observed(df)
-        write_parquet_table(observed, self.path(name), max_files=max_files, repartition_by=repartition_by)
+    def parquet(self, name: str, df: DataFrame, max_files: int | None = None, record: bool = True, **layout: list[str]) -> DataFrame:
+        """Write Parquet, record its rows (unless ``record`` is false) and return the written table.
+
+        ``layout`` is as in :func:`write_parquet_table`.
+        """
+        # Counted after the rows are arranged, as Spark reads them twice to sort them across files.
+        observed, obs = self._observed(arranged(df, max_files, **layout))
+        write_parquet_table(observed, self.path(name))
         self._record(name, obs, record)
         return self.spark.read.parquet(self.path(name))
 

@@ -17,7 +17,13 @@ from pyspark.sql.types import StructType
 READ_NULL = "\u0000NULL\u0000"
 
 
-def _layout(df: DataFrame, max_files: int | None, repartition_by: list[str] | None) -> DataFrame:
+def arranged(
+    df: DataFrame, max_files: int | None = None, repartition_by: list[str] | None = None, cluster_by: list[str] | None = None
+) -> DataFrame:
+    """The rows dealt out to files as :func:`write_parquet_table` describes it."""
+    if cluster_by:
+        parts = max_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(parts, *cluster_by).sortWithinPartitions(*cluster_by)
     if repartition_by:
         n = max_files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
         return df.repartition(int(n), *repartition_by)
@@ -32,9 +38,15 @@ def write_parquet_table(
     mode: str = "overwrite",
     max_files: int | None = None,
     repartition_by: list[str] | None = None,
+    cluster_by: list[str] | None = None,
 ) -> None:
-    """Parquet, optionally capped at ``max_files`` or hash-partitioned by ``repartition_by``."""
-    _layout(df, max_files, repartition_by).write.mode(mode).parquet(path)
+    """Parquet, optionally capped at ``max_files``.
+
+    ``repartition_by`` puts rows that agree in these columns into one file.
+    ``cluster_by`` sorts the table across its files, so a reader that filters by
+    the first of these columns skips most of them; a frequent value can span files.
+    """
+    arranged(df, max_files, repartition_by, cluster_by).write.mode(mode).parquet(path)
 
 
 def write_partitioned_parquet(
@@ -73,7 +85,7 @@ def write_csv_table(
     max_files: int | None = None,
 ) -> None:
     """Delimited UTF-8 text; fields with separators, quotes or line breaks are quoted."""
-    writer = _layout(df, max_files, None).write.mode(mode)
+    writer = arranged(df, max_files, None).write.mode(mode)
     writer.options(**_text_options(sep, header)).csv(path)
 
 
