@@ -77,7 +77,8 @@ def update_ledger(docs: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES)
     missing = F.array_except(current, F.coalesce("done", F.array().cast("array<string>")))
     pending = blobs.join(known, "blob", "left").withColumn("scanned", missing).filter(F.size("scanned") > 0)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    found = {r.name: F.when(F.array_contains("scanned", r.key), r.find(F.col("text"))).otherwise(none) for r in rules}
+    # A finding is kept under its rule's version, so that it ends with it.
+    found = {r.key: F.when(F.array_contains("scanned", r.key), r.find(F.col("text"))).otherwise(none) for r in rules}
     pending.select("blob", "scanned", tagged(found).alias("findings")).write.mode("append").parquet(folder)
 
 
@@ -97,10 +98,17 @@ def find_secrets(
     docs = documents_of(docs, id_col, text_col)
     update_ledger(docs, ledger, rules)
     current = F.array(*[F.lit(r.key) for r in rules])
+    of_rule = lambda x: F.struct(
+        x["start"].alias("start"), (F.array_position(current, x["kind"]) - 1).cast("int").alias("rank"), x["end"].alias("end"),
+        F.regexp_replace(x["kind"], "@[0-9]+$", "").alias("kind"),
+    )
+    kept = F.transform(F.filter("findings", lambda x: F.array_contains(current, x["kind"])), of_rule)
     # Of blobs with findings only; a blob has one ledger row for each run that scanned it.
     findings = saved(
         read_ledger(docs, ledger)
-        .filter(F.arrays_overlap("scanned", current) & (F.size("findings") > 0))
+        .filter(F.size("findings") > 0)
+        .select("blob", kept.alias("findings"))
+        .filter(F.size("findings") > 0)
         .groupBy("blob")
         .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings")),
         "findings",
