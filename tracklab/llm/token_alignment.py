@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tracklab.llm.hashing import CHUNK_BYTES, mix, text_chunks
 from tracklab.llm.tables import documents_of
-from tracklab.llm.token_files import Encoder, long_text_parts
+from tracklab.llm.token_files import Encoder, byte_letters, long_text_parts
 from tracklab.sources.intermediate import saved
 
 # Groups of tokens that one block of documents holds before it is handed on.
@@ -63,13 +63,8 @@ class Vocabulary:
 
 
 def byte_level_tokens(encoder: Encoder) -> list[bytes]:
-    """The bytes of each entry of a byte-level vocabulary.
-
-    There printable bytes stand for themselves and the others for the letters from U+0100 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    value = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    """The bytes of each entry of a byte-level vocabulary."""
+    value = {letter: b for b, letter in byte_letters().items()}
     entries = sorted((i, x) for x, i in encoder.tokenizer.get_vocab().items())
     return [bytes(value[c] for c in x) for _, x in entries]
 

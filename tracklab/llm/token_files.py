@@ -13,7 +13,6 @@ little-endian), ``offsets`` (32-bit little-endian), ``doc_ids`` and
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import string
@@ -42,7 +41,7 @@ BROADCAST_PARTS = 500_000
 # Pieces that a worker remembers the ids of, at some 30 bytes each.
 REMEMBERED = 1_000_000
 
-PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ʯ]+")
 NOT_BY_PIECE = re.compile(r" (?:\s|\Z)")
 # ASCII white space, and the first bytes of all other white space in UTF-8.
 MAYBE_SPACE = np.zeros(256, bool)
@@ -53,6 +52,16 @@ ALPHANUMERIC[list((string.ascii_letters + string.digits).encode())] = True
 PUNCTUATION[list(string.punctuation.replace("'", "").encode())] = True
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the entries of a byte-level vocabulary.
+
+    Printable bytes stand for themselves; the others take the letters from U+0100 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 def long_text_parts(data: np.ndarray) -> Iterator[np.ndarray]:
     """Cut a text of many megabytes before words, where no token crosses."""
     start = 0
@@ -82,16 +91,16 @@ class Encoder:
         # Spark runs a task on every core; threads of the library would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        kind = json.loads(self.tokenizer.to_str())
-        before = kind["pre_tokenizer"] or {}
+        before = self.tokenizer.pre_tokenizer
         self.by_piece = (
-            not kind["normalizer"]
-            and before.get("type") == "ByteLevel"
-            and before.get("use_regex", True)
-            and not before.get("add_prefix_space")
+            self.tokenizer.normalizer is None
+            and type(before).__name__ == "ByteLevel"
+            and before.use_regex
+            and not before.add_prefix_space
         )
+        self.letters = byte_letters()
         self.tokenizer.encode_special_tokens = special_as_text
-        self.special = [] if special_as_text else [x["content"].encode() for x in kind["added_tokens"]]
+        self.special = [] if special_as_text else [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -105,9 +114,9 @@ class Encoder:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode words that are not known yet; hashes are sorted."""
-        # The model itself takes a plain word, with the letter that stands for a space.
+        # The model itself takes a plain word, with the letters that stand for its bytes.
         model = self.tokenizer.model.tokenize
-        new = [[x.id for x in model(w.replace(" ", "\u0120"))] if PLAIN_WORD.fullmatch(w) else None for w in words]
+        new = [[x.id for x in model(w.encode().decode("latin-1").translate(self.letters))] if PLAIN_WORD.fullmatch(w) else None for w in words]
         others = [i for i, x in enumerate(new) if x is None]
         for i, ids in zip(others, self._encode([words[i] for i in others])):
             new[i] = ids
