@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklab.llm.importance import distinct_texts
-from tracklab.llm.spans import find_spans, tagged
+from tracklab.llm.spans import find_spans, once, rewritten, runs, tagged
 from tracklab.llm.tables import documents_of
 from tracklab.sources.intermediate import saved
 
@@ -57,16 +57,30 @@ def entities(text: Column) -> dict[str, Column]:
 
 def _blanked(text: Column, spans: Column) -> Column:
     """The text with blanks for all spans (sorted by start), so that their parts are no terms and positions stay."""
-    step = lambda so_far, x: F.struct(
-        F.greatest(so_far["at"], x["end"]).alias("at"),
-        F.concat(
-            so_far["out"],
-            F.substring(text, so_far["at"] + 1, F.greatest(x["start"] - so_far["at"], F.lit(0))),
-            F.repeat(F.lit(" "), F.greatest(x["end"] - F.greatest(so_far["at"], x["start"]), F.lit(0))),
-        ).alias("out"),
-    )
-    done = lambda so_far: F.concat(so_far["out"], F.substring(text, so_far["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, done)).otherwise(text)
+    return rewritten(text, spans, lambda x, at: F.repeat(F.lit(" "), F.greatest(x["end"] - F.greatest(at, x["start"]), F.lit(0))))
+
+
+def _around(text: Column, rest: Column, spans: Column) -> Column:
+    """For each span its ``entity``, a digest of its ``context`` and the text ``near`` it without entities."""
+
+    def near(run: Column) -> Column:
+        begin = F.greatest(F.element_at(run, 1)["start"] - REACH, F.lit(0))
+        length = F.element_at(run, F.size(run))["end"] + REACH - begin
+        # One part of the text serves a run of spans.
+        part = F.struct(begin.alias("begin"), F.substring(text, begin + 1, length).alias("text"), F.substring(rest, begin + 1, length).alias("rest"))
+        return once(part, lambda p: F.transform(run, lambda x: one(p, x)))
+
+    def one(part: Column, x: Column) -> Column:
+        first = F.greatest(x["start"] - REACH, F.lit(0))
+        at = first - part["begin"] + 1
+        before = F.substring(part["text"], at, x["start"] - first)
+        after = F.substring(part["text"], x["end"] - part["begin"] + 1, F.lit(REACH))
+        return F.struct(
+            x["value"].alias("entity"), F.xxhash64(before, after).alias("context"),
+            F.substring(part["rest"], at, x["end"] + REACH - first).alias("near"),
+        )
+
+    return F.flatten(F.transform(runs(spans), near))
 
 
 def _words(text: Column) -> Column:
@@ -127,15 +141,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = docs.select("doc_id", "text", F.struct(*[x.alias(k) for k, x in entities(F.col("text")).items()]).alias("found"))
     spans = tagged({k: F.col(f"found.{k}") for k in KINDS[:4]})
     found = found.select("*", spans.alias("entities")).select("*", _blanked(F.col("text"), F.col("entities")).alias("rest"))
-    first = lambda x: F.greatest(x["start"] - REACH, F.lit(0))
-    around = F.transform(
-        F.flatten(F.array(*[F.col(f"found.{k}") for k in KINDS[:4]])),
-        lambda x: F.struct(
-            x["value"].alias("entity"),
-            F.xxhash64(F.substring(F.col("text"), first(x) + 1, x["start"] - first(x)), F.substring(F.col("text"), x["end"] + 1, F.lit(REACH))).alias("context"),
-            F.substring(F.col("rest"), first(x) + 1, x["end"] + REACH - first(x)).alias("near"),
-        ),
-    )
+    around = F.concat(*[_around(F.col("text"), F.col("rest"), F.col(f"found.{k}")) for k in KINDS[:4]])
     # From here on rows are known by a number that is written with them.
     found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("digest"), "rest", "entities", around.alias("around"))
     found = saved(found, "entities")
@@ -162,11 +168,5 @@ def sanitised(text: Column, spans: Column) -> Column:
 
     ``spans`` are sorted by start.  Where spans overlap, the first one names the kind.
     """
-    step = lambda so_far, x: F.struct(
-        F.greatest(so_far["at"], x["end"]).alias("at"),
-        F.when(x["start"] < so_far["at"], so_far["out"])
-        .otherwise(F.concat(so_far["out"], F.substring(text, so_far["at"] + 1, x["start"] - so_far["at"]), F.lit("<"), x["kind"], F.lit(">")))
-        .alias("out"),
-    )
-    done = lambda so_far: F.concat(so_far["out"], F.substring(text, so_far["at"] + 1, F.length(text)))
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, done)
+    tag = lambda x, at: F.when(x["start"] < at, F.lit("")).otherwise(F.concat(F.lit("<"), x["kind"], F.lit(">")))
+    return rewritten(text, spans, tag)
