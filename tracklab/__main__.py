@@ -7,7 +7,7 @@ On a cluster, ship the package with ``--py-files`` and submit this file:
 
 ``name`` is a job (``feature_report_job``, ``artist_graph_job``,
 ``profile_and_gate_job``, ``frequency_job``, ``notebook_overview_job``,
-``ingest_job``) or any report of ``tracklab.plans``.  Jobs write their
+``ingest_job``, ``file_gate_job``, ...) or any report of ``tracklab.plans``.  Jobs write their
 outputs under ``--output-dir`` (or the session's configured output folder);
 reports print their first rows.
 """
@@ -18,10 +18,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tracklab.plans import exports, graph_reports, jobs, line_reports, reports
+from tracklab.plans import exports, file_jobs, graph_reports, jobs, line_reports, model_jobs, reports
 from tracklab.session import OUTPUT_DIR_CONF
 
-MODULES = (jobs, reports, graph_reports, line_reports, exports)
+MODULES = (jobs, file_jobs, model_jobs, reports, graph_reports, line_reports, exports)
 
 
 def find(name: str):
