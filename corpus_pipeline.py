@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = jaccard_components(docs)
     kept = _only(docs, saved(groups.filter("doc_id = component_id").select("doc_id").distinct(), "kept-ids"))
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    once = kept.filter("doc_id is not null").select("*", number.alias("_number")).filter("_number = 1").drop("_number")
-    return once.union(kept.filter("doc_id is null"))
+    numbered = kept.filter("doc_id is not null").select(F.struct("*").alias("row"), number.alias("number"))
+    return numbered.filter("number = 1").select("row.*").union(kept.filter("doc_id is null"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
