@@ -14,8 +14,9 @@ link when their intersection has at least 75 % of the members of their union.
    gives way to the other is the one that costs the fewest rows.
 3. Sets that meet are compared in full.  First each set is compared with one
    leader of its group; a set that already belongs to the leader's component
-   needs no other comparison.  Only sets that still meet members of another
-   component are then compared with each of those, so a large group of near
+   needs no other comparison.  Sets that still meet members of another component
+   are compared with the likeliest of them, and only those that are then left with
+   each one, so a large group of near
    copies takes about as many comparisons as it has members.
 """
 
@@ -199,8 +200,9 @@ def cheapest_boundary(sets: DataFrame, percent: int) -> int:
 
 
 def meeting_places(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Step 2: (place, set_key, size, left) such that sets that link meet in one place at least.
+    """Step 2: (place, set_key, size, shared, left) such that sets that link meet in one place at least.
 
+    ``shared`` is how many of a set's members other sets hold too.
     ``left`` is how many shared members a set still has there, in order of rarity.
     Where two sets first meet, neither can have more than that in common.
     """
@@ -211,9 +213,9 @@ def meeting_places(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     # The last member is only there for the pairs.
     single = F.expr("transform(slice(rarest, 1, shared - needed + 1), (x, i) -> struct(x as place, shared - i as left))")
     sets = sets.withColumn("shared", (F.length("members") / 8).cast("int"))
-    small = sets.filter(F.col("size") <= boundary).select("set_key", "size", F.inline(pairs))
-    large = sets.filter(100 * F.col("size") >= percent * (boundary + 1)).select("set_key", "size", F.inline(single))
-    return small.union(large).select("place", "set_key", "size", "left")
+    small = sets.filter(F.col("size") <= boundary).select("set_key", "size", "shared", F.inline(pairs))
+    large = sets.filter(100 * F.col("size") >= percent * (boundary + 1)).select("set_key", "size", "shared", F.inline(single))
+    return small.union(large).select("place", "set_key", "size", "shared", "left")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -266,12 +268,13 @@ def leaders_met(places: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def others_met(places: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of sets that meet, may link, and are not in one component yet.
+def guests_met(places: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All places with the ``label`` of each set's component, and the guests in them with their ``home``.
 
     Where several components meet in a place, the one with the most sets there is
-    at home and the sets of the others are guests.  Every pair sought has a guest,
-    so guests look for partners and the members of a large group never do.
+    at home and the sets of the others are guests.  Every pair of components that
+    meet has a guest, so guests look for partners and the members of a large group
+    never do.
     """
     known = labels.withColumnRenamed("node", "set_key")
     now = places.join(known, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
@@ -284,7 +287,32 @@ def others_met(places: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
         .filter("components > 1")
     )
     guests = now.join(saved(homes.select("place", "home"), "homes"), "place").filter("label != home")
-    one = saved(guests, "guests").select("place", "home", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "label", "size", "left")])
+    return now, saved(guests, "guests")
+
+
+def hosts_met(now: DataFrame, guests: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a guest and one host in each component where it is a guest.
+
+    The host is the set with the smallest share of unique members in any place where
+    they meet.  Copies of a text that differ by edits of their own can be too far
+    from each other to link, but are nearest to the one with the fewest edits.
+    """
+    member = F.struct((F.col("shared") / F.col("size")).alias("share"), "set_key", "size", "left")
+    visited = saved(guests.select("place", F.col("home").alias("label")).distinct(), "visited")
+    hosts = now.join(visited, ["place", "label"]).groupBy("place").agg(F.max(member).alias("b"))
+    return (
+        guests.join(saved(hosts, "hosts"), "place")
+        .filter(may_link("", "b.", percent))
+        .groupBy(F.col("set_key").alias("a"), "home")
+        .agg(F.max(F.struct("b.share", "b.set_key")).alias("b"))
+        .select("a", F.col("b.set_key").alias("b"))
+        .distinct()
+    )
+
+
+def others_met(now: DataFrame, guests: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets that meet, may link, and are not in one component yet."""
+    one = guests.select("place", "home", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "label", "size", "left")])
     other = now.select("place", *[F.col(c).alias(f"b_{c}") for c in ("set_key", "label", "size", "left")])
     # Two guests meet once, in the order of their labels.
     apart = (F.col("b_label") == F.col("home")) | (F.col("a_label") < F.col("b_label"))
@@ -301,7 +329,13 @@ def link_sets(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     places = saved(places, "places")
     links = saved(similar(leaders_met(places, percent), sets, percent), "similar")
     labels = saved(component_labels(links), "labels")
-    more = saved(similar(others_met(places, labels, percent), sets, percent), "similar")
+    now, guests = guests_met(places, labels)
+    joined = saved(similar(hosts_met(now, guests, percent), sets, percent), "similar")
+    if not joined.isEmpty():
+        links = links.union(joined)
+        labels = saved(component_labels(links), "labels")
+        now, guests = guests_met(places, labels)
+    more = saved(similar(others_met(now, guests, percent), sets, percent), "similar")
     return labels if more.isEmpty() else component_labels(links.union(more))
 
 
