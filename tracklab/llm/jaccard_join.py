@@ -299,7 +299,7 @@ def hosts_met(now: DataFrame, guests: DataFrame, percent: int) -> DataFrame:
     """
     member = F.struct((F.col("shared") / F.col("size")).alias("share"), "set_key", "size", "left")
     visited = saved(guests.select("place", F.col("home").alias("label")).distinct(), "visited")
-    hosts = now.join(visited, ["place", "label"]).groupBy("place").agg(F.max(member).alias("b"))
+    hosts = now.join(visited, ["place", "label"], "left_semi").groupBy("place").agg(F.max(member).alias("b"))
     return (
         guests.join(saved(hosts, "hosts"), "place")
         .filter(may_link("", "b.", percent))
