@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklab.operators import models
 from tracklab.operators.cleaning import clean_tracks, dedup_tracks
 from tracklab.operators.neighbours import nearest_neighbours
+from tracklab.operators.sound_groups import sound_groups
 from tracklab.plans.outputs import Outputs
 from tracklab.schema import FEATURES
 from tracklab.sources.intermediate import saved
@@ -40,3 +42,16 @@ def popularity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tracks that sound most like each track."""
     return nearest_neighbours(_tracks(spark, data_dir), "track_id", FEATURES, 10).withColumnRenamed("neighbour", "similar_id")
+
+
+def sound_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort all tracks into eight groups that sound alike.
+
+    Writes the group of every track, which it returns, and each group's size and mean features.
+    """
+    out = Outputs(spark, "sound_groups")
+    tracks = _tracks(spark, data_dir)
+    groups = out.parquet("groups", sound_groups(tracks, "track_id", FEATURES))
+    means = tracks.join(groups, "track_id").groupBy("group").agg(F.count("*").alias("n_tracks"), *[F.avg(f).alias(f) for f in FEATURES])
+    out.parquet("profiles", means, max_files=1)
+    return groups
