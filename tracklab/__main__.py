@@ -18,10 +18,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tracklab.plans import exports, file_jobs, graph_reports, jobs, line_reports, model_jobs, recording_jobs, reports
+from tracklab.plans import catalogue_jobs, exports, file_jobs, graph_reports, jobs, line_reports, model_jobs, recording_jobs, reports
 from tracklab.session import OUTPUT_DIR_CONF
 
-MODULES = (jobs, file_jobs, model_jobs, recording_jobs, reports, graph_reports, line_reports, exports)
+MODULES = (jobs, catalogue_jobs, file_jobs, model_jobs, recording_jobs, reports, graph_reports, line_reports, exports)
 
 
 def find(name: str):
