@@ -6,6 +6,7 @@ import hashlib
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from compare import data_root
@@ -95,6 +96,21 @@ def test_many_groups_and_equal_rows(spark, monkeypatch):
     assert sizes.max() < 2 * 6000 / 16
 
 
+def test_large_group_is_searched_well():
+    points = np.random.default_rng(3).normal(size=(20_000, 9))
+    near, distances = N.nearest_in_group(points, 10)
+    assert all(len(set(row)) == 10 and i not in row for i, row in enumerate(near.tolist()))
+    queries = np.arange(0, len(points), 100)
+    assert np.mean(distances[queries] <= exact_tenth(points, queries)[:, None] * (1 + 1e-9)) >= 0.95
+
+
+def test_later_trees_pass_on_new_pairs_only():
+    """Rows a and b were in one group of the first tree, c was in another."""
+    group = pa.table({"id": ["a", "b", "c"], "x0": [0.0, 1.0, 3.0], "places": [5, 5, 6], "tree": [1, 1, 1], "part": [0, 0, 0]})
+    got = {r["id"]: sorted(zip(r["ids"], r["distances"])) for r in N._search(["x0"], 2)(group).to_pylist()}
+    assert got == {"a": [("c", 3.0)], "b": [("c", 2.0)], "c": [("a", 3.0), ("b", 2.0)]}
+
+
 def test_few_rows(spark):
     rows = spark.createDataFrame([("a", 1.0, 5.0), ("b", 2.0, 5.0), ("c", 4.0, 5.0)], "track string, x double, y double")
     got = sorted((r["track"], r["rank"], r["neighbour"]) for r in N.nearest_neighbours(rows, "track", ["x", "y"], 10).collect())
