@@ -8,12 +8,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tracklab.llm.token_alignment import Aligner, align_tokens, byte_level_tokens, group_ends, piece_tokens
 from tracklab.llm.token_files import Encoder
+from tracklab.sources.intermediate import saved
 
 COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
@@ -91,3 +93,9 @@ def test_long_texts_are_cut_between_words(paths):
 def test_a_long_chain_of_overlaps_is_one_group():
     ends_a, ends_b = np.arange(2, 4002, 2), np.append(np.arange(1, 4000, 2), 4000)
     assert set(group_ends(ends_a, ends_b).tolist()) == {len(ends_b) - 1}
+
+
+def test_large_rows_are_kept_in_small_row_groups(spark):
+    [path] = saved(spark.range(0, 90, numPartitions=1), "large-rows", large_rows=True).inputFiles()
+    found = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert found.num_rows == 90 and max(found.row_group(i).num_rows for i in range(found.num_row_groups)) <= 4

@@ -32,7 +32,7 @@ from tracklab.llm.token_files import Encoder, byte_letters, long_text_parts
 from tracklab.sources.intermediate import saved
 
 # Groups of tokens that one block of documents holds before it is handed on.
-BLOCK_GROUPS = 1_000_000
+BLOCK_GROUPS = 250_000
 # Groups that a worker remembers from block to block, at some 300 bytes each.
 REMEMBERED = 200_000
 
@@ -264,7 +264,7 @@ def align_tokens(
     both files.
     """
     texts = documents_of(docs, id_col, text_col).select("doc_id", F.concat(F.lit(" "), "text").alias("text"))
-    blocks = saved(texts.mapInArrow(_align(byte_level_path, pieces_path), BLOCK_DDL), "aligned")
+    blocks = saved(texts.mapInArrow(_align(byte_level_path, pieces_path), BLOCK_DDL), "aligned", large_rows=True)
     pairs = blocks.select("block", F.inline(F.arrays_zip("pairs", "links"))).withColumnRenamed("pairs", "pair")
     # A token of B meets each token of A in one row at most, so no group outgrows A's vocabulary.
     totals = pairs.groupBy("pair").agg(F.sum("links").alias("total"))
