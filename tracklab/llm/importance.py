@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklab.llm.bitmaps import flagged, place_of
 from tracklab.llm.hashing import WHITE_SPACE, byte_classes, run_hashes, text_chunks, word_hashes
 from tracklab.llm.mixing import PLACE_BITS, budget_thresholds
 from tracklab.sources.intermediate import saved
@@ -36,9 +37,6 @@ LARGEST_WEIGHT = 1000.0
 # Labelled good documents that are counted as target; of more, a random part of about this size.
 # Their ids are broadcast, at 8 bytes each.
 TARGET_DOCUMENTS = 200_000
-# Bits that tell which texts may have copies, and how many of them Spark puts in one bitmap.
-COPY_BITS = 2**26
-BITMAP_BITS = 2**15
 # One labelled document in five is not counted as target and serves to find the cut.
 HELD_OUT = 5
 
@@ -91,17 +89,12 @@ def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
 def distinct_texts(marked: DataFrame) -> DataFrame:
     """One row for each distinct text of (is_target, text); it is target if any copy is.
 
-    Only texts that may have copies are shuffled.  A bitmap tells them, with a bit
-    for each of ``COPY_BITS`` remainders of digests; a text that shares its bit with
-    a copied one is shuffled too, and still counts once.
+    Only texts that may have copies are shuffled.  A text whose digest has the place
+    of a copied one is shuffled too, and still counts once.
     """
     marked = marked.withColumn("digest", F.xxhash64("text"))
-    place = F.pmod("digest", F.lit(COPY_BITS))
-    part, bit = F.floor(place / BITMAP_BITS).alias("part"), place % BITMAP_BITS
-    copied = marked.groupBy("digest").count().filter("count > 1").groupBy(part).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    is_set = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
-    told = marked.withColumn("part", part).join(F.broadcast(saved(copied, "copied")), "part", "left").select("*", is_set.alias("may_be_copied"))
+    copied = marked.groupBy("digest").count().filter("count > 1")
+    told = flagged(marked, place_of("digest"), copied, place_of("digest"), "may_be_copied")
     # Each task drops the copies it sees before texts are sent, so a large group of them burdens none.
     once = told.filter("may_be_copied").groupBy("digest").agg(F.max("is_target").alias("is_target"), F.first("text").alias("text"))
     return told.filter("not may_be_copied").select("is_target", "text").union(once.select("is_target", "text"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklab.llm.bitmaps import flagged, place_of
 from tracklab.llm.importance import distinct_texts
 from tracklab.llm.spans import find_spans, once, rewritten, runs, tagged
 from tracklab.llm.tables import documents_of
@@ -118,7 +119,9 @@ def revealing_terms(surroundings: DataFrame, texts: DataFrame) -> DataFrame:
     holders = surroundings.groupBy("digest", "entity").agg(F.min("context").alias("context"))
     alone = holders.groupBy("entity").agg(F.count("*").alias("n_entity"), F.count_distinct("context").alias("support"))
     holders = saved(holders.join(alone.filter(F.col("support") >= LEAST_SUPPORT).drop("support"), "entity"), "holders")
-    held = texts.join(holders.select("digest").distinct(), "digest", "left_semi").select("digest", F.explode(_words(F.lower("rest"))).alias("term"))
+    # Only the texts that may be among them are shuffled.
+    maybe = flagged(texts, place_of("digest"), holders, place_of("digest"), "may_hold").filter("may_hold")
+    held = maybe.join(holders.select("digest").distinct(), "digest", "left_semi").select("digest", F.explode(_words(F.lower("rest"))).alias("term"))
     held = held.distinct().join(counts.filter(F.col("n_term") >= LEAST_SUPPORT), "term")
     # More frequent terms can't disclose the entity, even if they are in all of its texts.
     most = 1.001 * max(2, total) * F.pow(n_entity / F.lit(float(max(2, total))), F.lit(DISCLOSURE))
@@ -158,9 +161,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .agg(F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.array_join(F.collect_set("word"), "|"), F.lit(r")(?![\p{L}\p{M}])")).alias("pattern"))
     )
     term = lambda x: F.struct(x["start"].alias("start"), F.lit(4).alias("rank"), x["end"].alias("end"), F.lit("term").alias("kind"))
-    marked = found.select("row", "rest").join(saved(named, "named"), "row").select("row", F.transform(find_spans(F.col("rest"), F.col("pattern")), term).alias("terms"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    return found.join(marked, "row", "left").select("doc_id", "entities", F.coalesce("terms", none).alias("terms"))
+    # Few rows have terms to mark; the others are not shuffled.
+    named = saved(named, "named")
+    told = flagged(found, F.col("row"), named, F.col("row"), "is_named")
+    terms = F.transform(find_spans(F.col("rest"), F.col("pattern")), term)
+    marked = told.filter("is_named").join(named, "row").select("doc_id", "entities", terms.alias("terms"))
+    return told.filter("not is_named").select("doc_id", "entities", none.alias("terms")).union(marked)
 
 
 def sanitised(text: Column, spans: Column) -> Column:
