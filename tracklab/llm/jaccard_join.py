@@ -269,42 +269,40 @@ def leaders_met(places: DataFrame, percent: int) -> DataFrame:
 
 
 def guests_met(places: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All places with the ``label`` of each set's component, and the guests in them with their ``home``.
+    """All places with the ``label`` of each set's component, and the guests in them with their ``home`` and ``host``.
 
     Where several components meet in a place, the one with the most sets there is
     at home and the sets of the others are guests.  Every pair of components that
     meet has a guest, so guests look for partners and the members of a large group
-    never do.
+    never do.  The host is the set at home with the smallest share of unique members.
     """
     known = labels.withColumnRenamed("node", "set_key")
     now = places.join(known, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
     now = saved(now, "places")
+    member = F.struct((F.col("shared") / F.col("size")).alias("share"), "set_key", "size", "left")
     homes = (
         now.groupBy("place", "label")
-        .count()
+        .agg(F.count("*").alias("count"), F.max(member).alias("host"))
         .groupBy("place")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("home"), F.count("*").alias("components"))
+        .agg(F.max_by(F.struct("label", "host"), F.struct("count", "label")).alias("first"), F.count("*").alias("components"))
         .filter("components > 1")
+        .select("place", F.col("first.label").alias("home"), "first.host")
     )
-    guests = now.join(saved(homes.select("place", "home"), "homes"), "place").filter("label != home")
+    guests = now.join(saved(homes, "homes"), "place").filter("label != home")
     return now, saved(guests, "guests")
 
 
-def hosts_met(now: DataFrame, guests: DataFrame, percent: int) -> DataFrame:
+def hosts_met(guests: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of a guest and one host in each component where it is a guest.
 
-    The host is the set with the smallest share of unique members in any place where
-    they meet.  Copies of a text that differ by edits of their own can be too far
+    Of the hosts in all places where they meet, it is the one with the smallest share
+    of unique members.  Copies of a text that differ by edits of their own can be too far
     from each other to link, but are nearest to the one with the fewest edits.
     """
-    member = F.struct((F.col("shared") / F.col("size")).alias("share"), "set_key", "size", "left")
-    visited = saved(guests.select("place", F.col("home").alias("label")).distinct(), "visited")
-    hosts = now.join(visited, ["place", "label"], "left_semi").groupBy("place").agg(F.max(member).alias("b"))
     return (
-        guests.join(saved(hosts, "hosts"), "place")
-        .filter(may_link("", "b.", percent))
+        guests.filter(may_link("", "host.", percent))
         .groupBy(F.col("set_key").alias("a"), "home")
-        .agg(F.max(F.struct("b.share", "b.set_key")).alias("b"))
+        .agg(F.max(F.struct("host.share", "host.set_key")).alias("b"))
         .select("a", F.col("b.set_key").alias("b"))
         .distinct()
     )
@@ -330,7 +328,7 @@ def link_sets(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     links = saved(similar(leaders_met(places, percent), sets, percent), "similar")
     labels = saved(component_labels(links), "labels")
     now, guests = guests_met(places, labels)
-    joined = saved(similar(hosts_met(now, guests, percent), sets, percent), "similar")
+    joined = saved(similar(hosts_met(guests, percent), sets, percent), "similar")
     if not joined.isEmpty():
         links = links.union(joined)
         labels = saved(component_labels(links), "labels")
