@@ -38,8 +38,10 @@ def byte_classes(separators: bytes = WHITE_SPACE, apart: bytes = b"") -> np.ndar
     return classes
 
 
-def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a batch into runs of texts of about CHUNK_BYTES (one text at least).
+def text_chunks(
+    batch: pa.RecordBatch, column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a batch into runs of texts of about ``chunk_bytes`` (one text at least).
 
     Yields the first row's number, the texts' bytes, and where each text starts
     and the last one ends.  Null must have been replaced before.
@@ -50,7 +52,7 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + CHUNK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + chunk_bytes, "right")) - 1)
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
 

@@ -26,6 +26,8 @@ from tracklab.sources.intermediate import saved
 
 # Words and pairs are counted in this many buckets, whatever the corpus holds.
 BUCKETS = 2**20
+# Text whose words are counted at once; that takes a few hundred bytes for each byte of it.
+CHUNK_BYTES = 250_000
 # Counts travel in so many parts.
 PARTS = 64
 # A bucket counts only if the target's count is far from what raw text lets
@@ -60,10 +62,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for batch in batches:
         is_target = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-        for row, data, bounds in text_chunks(batch):
+        for row, data, bounds in text_chunks(batch, chunk_bytes=CHUNK_BYTES):
             buckets, owner = features(data, bounds)
-            raw += np.bincount(buckets, minlength=BUCKETS)
-            target += np.bincount(buckets[is_target[row + owner]], minlength=BUCKETS)
+            np.add.at(raw, buckets, 1)
+            np.add.at(target, buckets[is_target[row + owner]], 1)
     yield pa.record_batch(
         {
             "part": pa.array(range(PARTS), pa.int32()),
@@ -126,13 +128,14 @@ def weight_of(ratios: np.ndarray) -> Callable[[Column], Column]:
     """A function of a text column: the log weight of each text."""
     shared = ratios
 
-    @F.pandas_udf("double")
-    def weight(texts: pd.Series) -> pd.Series:
+    # Arrow hands over the texts as they are; as Python strings they would be in memory several times.
+    @F.arrow_udf("double")
+    def weight(texts: pa.Array) -> pa.Array:
         found = np.zeros(len(texts))
-        for row, data, bounds in text_chunks(pa.record_batch({"text": pa.array(texts, pa.large_string())})):
+        for row, data, bounds in text_chunks(pa.record_batch({"text": texts}), chunk_bytes=CHUNK_BYTES):
             buckets, owner = features(data, bounds)
             found[row : row + len(bounds) - 1] = np.bincount(owner, shared[buckets], len(bounds) - 1)
-        return pd.Series(found)
+        return pa.array(found)
 
     return weight
 
