@@ -145,6 +145,8 @@ def _profile(lists: int, percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]
         order = np.lexsort((mix(members), holders, owners))
         members, owners, holders = members[order], owners[order], holders[order]
         at = np.searchsorted(owners, np.arange(len(sizes) + 1))
+        # What a set meets in each list, as cheapest_boundary counts it.
+        met = np.where(holders > COMMON, 1, holders)
         rows, told = [], set()
         for doc_id, key, own in documents:
             size, shared = sizes[own], int(at[own + 1] - at[own])
@@ -156,7 +158,7 @@ def _profile(lists: int, percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]
             mine = members[at[own] : at[own + 1]]
             first = shared - needed + 1
             rows.append(
-                (doc_id, size, key, np.sort(mine).tobytes(), size, needed, mine[: first + 1].astype(np.int64), int(holders[at[own] : at[own] + first].sum(dtype=np.int64)))
+                (doc_id, size, key, np.sort(mine).tobytes(), size, needed, mine[: first + 1].astype(np.int64), int(met[at[own] : at[own] + first].sum(dtype=np.int64)))
             )
         frame = pd.DataFrame(rows, columns=[x.split()[0] for x in PROFILE.split(", ")])
         return frame.astype({x: "Int64" for x in ("doc_id", "n_shingles", "size", "needed", "scan")})
@@ -179,6 +181,8 @@ def profiles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 def cheapest_boundary(sets: DataFrame, percent: int) -> int:
     """The size up to which enumerating pairs makes fewer rows than scanning lists.
 
+    Scanning a list costs a row for each of its sets.  A list that more than COMMON
+    sets are in costs one: it mostly belongs to copies, which only meet their leader.
     Reads one row for each size up to LARGEST_SMALL_SET.
     """
     n = F.size("rarest")
