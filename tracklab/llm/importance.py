@@ -11,11 +11,11 @@ replacement, in proportion to their weights.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ BUCKETS = 2**20
 CHUNK_BYTES = 250_000
 # Counts travel in so many parts.
 PARTS = 64
+# The counts of so many tasks are added first, then their sums, so no task holds those of all.
+TEAM = 32
+COUNTS = "part int, team int, places binary, raw binary, target binary"
 # A bucket counts only if the target's count is far from what raw text lets
 # expect: by a factor of e at least, and with a deviance that chance rarely gives.
 LEAST_RATIO = 1.0
@@ -58,6 +61,22 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return both % BUCKETS, both // BUCKETS
 
 
+def _used(raw: np.ndarray, target: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """The buckets of a part that have counts, and these counts; a task with little text has few."""
+    places = np.flatnonzero(raw)
+    return places.astype(np.uint32).tobytes(), raw[places].tobytes(), target[places].tobytes()
+
+
+def _sums(counts: Iterable[tuple[bytes, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of all buckets of one part."""
+    raw, target = np.zeros(BUCKETS // PARTS, np.int64), np.zeros(BUCKETS // PARTS, np.int64)
+    for places, more_raw, more_target in counts:
+        at = np.frombuffer(places, np.uint32)
+        raw[at] += np.frombuffer(more_raw, np.int64)
+        target[at] += np.frombuffer(more_target, np.int64)
+    return raw, target
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for batch in batches:
@@ -66,18 +85,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             buckets, owner = features(data, bounds)
             np.add.at(raw, buckets, 1)
             np.add.at(target, buckets[is_target[row + owner]], 1)
-    yield pa.record_batch(
-        {
-            "part": pa.array(range(PARTS), pa.int32()),
-            "raw": [x.tobytes() for x in np.split(raw, PARTS)],
-            "target": [x.tobytes() for x in np.split(target, PARTS)],
-        }
-    )
+    team = TaskContext.get().partitionId() // TEAM
+    for part, counts in enumerate(zip(np.split(raw, PARTS), np.split(target, PARTS))):
+        yield _row(part, team, *_used(*counts))
+
+
+def _row(part: int, team: int, *counts: bytes) -> pa.RecordBatch:
+    names = [x.split()[0] for x in COUNTS.split(", ")]
+    return pa.record_batch([pa.array([part], pa.int32()), pa.array([team], pa.int32()), *([x] for x in counts)], names)
 
 
-def _add(counts: pd.DataFrame) -> pd.DataFrame:
-    total = {c: sum(np.frombuffer(x, np.int64) for x in counts[c]).tobytes() for c in ("raw", "target")}
-    return pd.DataFrame({"part": counts["part"].iloc[:1], **{c: [x] for c, x in total.items()}})
+def _add(counts: pa.Table) -> pa.Table:
+    columns = [counts.column(c).to_pylist() for c in ("places", "raw", "target")]
+    return pa.Table.from_batches([_row(counts["part"][0].as_py(), counts["team"][0].as_py(), *_used(*_sums(zip(*columns))))])
 
 
 def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -112,16 +132,14 @@ def fit(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     share = min(1.0, TARGET_DOCUMENTS / max(1, counted.count()))
     counted = counted.filter(F.pmod(F.xxhash64(F.lit("target"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     marked = docs.join(F.broadcast(counted), "doc_id", "left").select(F.coalesce("good", F.lit(False)).alias("is_target"), "text")
-    parts = (
-        distinct_texts(marked).mapInArrow(_count, "part int, raw binary, target binary")
-        .groupBy("part")
-        .applyInPandas(_add, "part int, raw binary, target binary")
-        .orderBy("part")
-        .collect()
-    )
+    sums = distinct_texts(marked).mapInArrow(_count, COUNTS)
+    for group in (("part", "team"), ("part",)):
+        sums = sums.groupBy(*group).applyInArrow(_add, COUNTS)
+    parts = sorted(sums.collect(), key=lambda r: r["part"])
     if not parts:
         return np.zeros(BUCKETS, np.float32)
-    return log_ratios(*(np.concatenate([np.frombuffer(r[c], np.int64) for r in parts]).astype(float) for c in ("raw", "target")))
+    raw, target = zip(*(_sums([(r["places"], r["raw"], r["target"])]) for r in parts))
+    return log_ratios(np.concatenate(raw).astype(float), np.concatenate(target).astype(float))
 
 
 def weight_of(ratios: np.ndarray) -> Callable[[Column], Column]:
